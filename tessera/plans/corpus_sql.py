@@ -66,3 +66,283 @@ FROM postings GROUP BY word"""
 COLLECTION_FREQUENCY_SQL = (
     POSTINGS + "SELECT word, sum(tf)::BIGINT AS cf, count(*)::BIGINT AS df FROM postings GROUP BY word"
 )
+
+CORPUS_STATS_SQL = (
+    POSTINGS
+    + """, per_word AS (SELECT word, count(*) AS df, sum(tf) AS cf FROM postings GROUP BY word)
+SELECT (SELECT count(DISTINCT doc) FROM postings)::BIGINT AS n_documents,
+       coalesce(sum(cf), 0)::BIGINT AS n_tokens, coalesce(sum(df), 0)::BIGINT AS n_postings,
+       count(*)::BIGINT AS n_words, max(df)::BIGINT AS max_df
+FROM per_word"""
+)
+
+DOCUMENT_LENGTHS_SQL = (
+    POSTINGS
+    + """, per_lines AS (
+  SELECT doc, count(DISTINCT file_id)::BIGINT AS n_files, count(*)::BIGINT AS n_lines
+  FROM lines GROUP BY doc
+), per_postings AS (
+  SELECT doc, sum(tf)::BIGINT AS n_tokens, count(*)::BIGINT AS n_words FROM postings GROUP BY doc
+)
+SELECT doc, n_files, n_lines, coalesce(n_tokens, 0)::BIGINT AS n_tokens,
+       coalesce(n_words, 0)::BIGINT AS n_words
+FROM per_lines LEFT JOIN per_postings USING (doc)"""
+)
+
+TOP_TERMS_BY_DF_SQL = (
+    POSTINGS
+    + """, per_word AS (
+  SELECT word, count(*)::BIGINT AS df, sum(tf)::BIGINT AS cf FROM postings GROUP BY word
+), ranked AS (
+  SELECT row_number() OVER (ORDER BY df DESC, """
+    + UTF16_KEY_OF_WORD
+    + """) AS rank, word, df, cf FROM per_word
+)
+SELECT rank::INTEGER AS rank, word, df, cf FROM ranked WHERE rank <= 100"""
+)
+
+FREQUENT_TERMS_BY_DF_RATIO_SQL = (
+    POSTINGS
+    + """, n AS (SELECT count(DISTINCT doc) AS n FROM postings),
+per_word AS (SELECT word, count(*)::BIGINT AS df FROM postings GROUP BY word)
+SELECT word, df, df / n.n::DOUBLE AS ratio FROM per_word, n WHERE df >= 0.5 * n.n"""
+)
+
+RARE_TERMS_SQL = (
+    POSTINGS
+    + """SELECT word, max(doc) AS doc FROM postings GROUP BY word HAVING sum(tf) = 1"""
+)
+
+# Request words: distinct lower-cased tokens of each request.
+REQUEST_WORDS = """, request_tokens AS (
+  SELECT query_id, unnest(regexp_extract_all(query_text, '[^ \\t\\n\\r\\f]+')) AS token
+  FROM term_queries
+), request_words AS (
+  SELECT DISTINCT query_id, """ + WORD_OF_TOKEN + """ AS word FROM request_tokens
+), request_sizes AS (
+  SELECT query_id, count(*) AS n_words FROM request_words GROUP BY query_id
+), matches AS (
+  SELECT r.query_id, p.doc, count(*) AS matched, sum(p.tf) AS score, any_value(s.n_words) AS n_words
+  FROM request_words r JOIN postings p USING (word) JOIN request_sizes s USING (query_id)
+  GROUP BY r.query_id, p.doc
+)
+"""
+
+TERM_LOOKUP_SQL = (
+    POSTINGS
+    + REQUEST_WORDS
+    + """, per_word AS (SELECT word, count(*) AS df, sum(tf) AS cf FROM postings GROUP BY word)
+SELECT query_id, word, coalesce(df, 0)::BIGINT AS df, coalesce(cf, 0)::BIGINT AS cf
+FROM request_words LEFT JOIN per_word USING (word)"""
+)
+
+CONJUNCTIVE_SEARCH_SQL = (
+    POSTINGS
+    + REQUEST_WORDS
+    + """, ranked AS (
+  SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc) AS rank,
+         doc, score
+  FROM matches WHERE matched = n_words
+)
+SELECT query_id, rank::INTEGER AS rank, doc, score::BIGINT AS score FROM ranked WHERE rank <= 10"""
+)
+
+DISJUNCTIVE_SEARCH_SQL = (
+    POSTINGS
+    + REQUEST_WORDS
+    + """, ranked AS (
+  SELECT query_id,
+         row_number() OVER (PARTITION BY query_id ORDER BY matched DESC, score DESC, doc) AS rank,
+         doc, matched, score
+  FROM matches
+)
+SELECT query_id, rank::INTEGER AS rank, doc, matched::INTEGER AS matched, score::BIGINT AS score
+FROM ranked WHERE rank <= 10"""
+)
+
+QUERY_TERM_COVERAGE_SQL = (
+    POSTINGS
+    + REQUEST_WORDS
+    + """, found AS (
+  SELECT query_id, count(*) AS n_found FROM request_words
+  WHERE word IN (SELECT word FROM postings) GROUP BY query_id
+), docs AS (
+  SELECT query_id, count(*) FILTER (WHERE matched = n_words) AS n_all, count(*) AS n_any
+  FROM matches GROUP BY query_id
+)
+SELECT q.query_id, q.user_key, coalesce(s.n_words, 0)::INTEGER AS n_words,
+       coalesce(f.n_found, 0)::INTEGER AS n_found, coalesce(d.n_all, 0)::BIGINT AS n_docs_all,
+       coalesce(d.n_any, 0)::BIGINT AS n_docs_any
+FROM term_queries q LEFT JOIN request_sizes s USING (query_id) LEFT JOIN found f USING (query_id)
+     LEFT JOIN docs d USING (query_id)"""
+)
+
+# Lines with the earliest read time of their copies, for time-based questions.
+TIMED_POSTINGS = (
+    "WITH"
+    + CORPUS_LINES.replace(
+        "SELECT DISTINCT l.line_id, l.file_id, v.doc, l.line",
+        "SELECT l.line_id, any_value(l.file_id) AS file_id, any_value(v.doc) AS doc, "
+        "any_value(l.line) AS line, min(l.read_at) AS read_at",
+    ).replace("JOIN visible v USING (file_id)\n)", "JOIN visible v USING (file_id)\n  GROUP BY l.line_id\n)")
+    + """,
+tokens AS (
+  SELECT doc, read_at, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS token FROM lines
+),
+words AS (SELECT doc, read_at, """
+    + WORD_OF_TOKEN
+    + """ AS word FROM tokens)
+"""
+)
+
+INDEX_CHANGE_SINCE_SQL = (
+    TIMED_POSTINGS
+    + """, firsts AS (SELECT word, doc, min(read_at) AS first FROM words GROUP BY word, doc)
+SELECT word, count(*) FILTER (WHERE first < TIMESTAMPTZ '2026-04-05 00:00:00+00')::BIGINT AS df_before,
+       count(*)::BIGINT AS df_after
+FROM firsts GROUP BY word
+HAVING count(*) <> count(*) FILTER (WHERE first < TIMESTAMPTZ '2026-04-05 00:00:00+00')"""
+)
+
+DAILY_VOCABULARY_GROWTH_SQL = (
+    TIMED_POSTINGS
+    + """, per_day AS (
+  SELECT (read_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_lines,
+         sum(coalesce(len(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')), 0))::BIGINT AS n_tokens
+  FROM lines GROUP BY 1
+), first_day AS (
+  SELECT word, min((read_at AT TIME ZONE 'UTC')::DATE) AS day FROM words GROUP BY word
+), new_words AS (SELECT day, count(*) AS n FROM first_day GROUP BY day)
+SELECT day, n_lines, n_tokens, coalesce(n, 0)::BIGINT AS n_new_words
+FROM per_day LEFT JOIN new_words USING (day)"""
+)
+
+# Java String.hashCode of ``word`` with the sign bit cleared, via its UTF-16 code units.
+JAVA_HASH_OF_WORD = (
+    "list_reduce(list_prepend(0::BIGINT, " + UTF16_KEY_OF_WORD + "::BIGINT[]), "
+    "lambda h, u: (h * 31 + u) % 2147483648)"
+)
+
+SHARD_INDEX_SQL = (
+    POSTINGS
+    + "SELECT DISTINCT word, ("
+    + JAVA_HASH_OF_WORD
+    + " % 3)::INTEGER AS shard FROM postings"
+)
+
+DOCUMENT_FREQUENCY_BY_SHARD = (
+    POSTINGS
+    + """, entries AS (
+  SELECT word, count(*) AS df,
+         word || chr(9) || ': ' || count(*) || ' :'
+              || string_agg(' (' || doc || ', ' || tf || ')', '' ORDER BY doc) AS line
+  FROM postings GROUP BY word
+)
+"""
+)
+
+SHARD_BALANCE_SQL = (
+    DOCUMENT_FREQUENCY_BY_SHARD
+    + """, sized AS (
+  SELECT (""" + JAVA_HASH_OF_WORD + """ % 16)::INTEGER AS shard, count(*) AS n_words,
+         sum(df) AS n_postings, sum(octet_length(encode(line)) + 1) AS n_bytes
+  FROM entries GROUP BY 1
+)
+SELECT s.shard::INTEGER AS shard, coalesce(n_words, 0)::BIGINT AS n_words,
+       coalesce(n_postings, 0)::BIGINT AS n_postings, coalesce(n_bytes, 0)::BIGINT AS n_bytes
+FROM range(16) r(shard) LEFT JOIN sized s ON s.shard = r.shard"""
+).replace("SELECT s.shard::INTEGER", "SELECT r.shard::INTEGER")
+
+WRITE_INDEX_SQL = (
+    DOCUMENT_FREQUENCY_BY_SHARD
+    + "SELECT (" + JAVA_HASH_OF_WORD + " % 3)::INTEGER AS shard, line FROM entries"
+)
+
+POSTING_LISTS_SQL = (
+    POSTINGS
+    + """SELECT word, count(*)::BIGINT AS df,
+       list({'doc': doc, 'tf': tf} ORDER BY doc) AS postings
+FROM postings GROUP BY word"""
+)
+
+SORTED_POSTINGS_SQL = (
+    POSTINGS
+    + """, ranked_words AS (
+  SELECT word, row_number() OVER (ORDER BY """ + UTF16_KEY_OF_WORD + """) AS word_rank
+  FROM (SELECT DISTINCT word FROM postings)
+)
+SELECT word, doc, tf, word_rank::BIGINT AS word_rank,
+       row_number() OVER (PARTITION BY word ORDER BY doc)::INTEGER AS pos
+FROM postings JOIN ranked_words USING (word)"""
+)
+
+DOCUMENT_NAME_SQL = """
+SELECT file_id, regexp_extract(path, '[^/]*$') AS doc,
+       starts_with(regexp_extract(path, '[^/]*$'), '_')
+         OR starts_with(regexp_extract(path, '[^/]*$'), '.') AS hidden,
+       version = max(version) OVER (PARTITION BY path) AS current
+FROM corpus_files"""
+
+TEXT_SCAN_SQL = (
+    "WITH"
+    + CORPUS_LINES
+    + """, split_lines AS (
+  SELECT line_id, file_id,
+         CASE WHEN ends_with(line, chr(13)) THEN string_split(line[1:-2], chr(13))
+              ELSE string_split(line, chr(13)) END AS parts
+  FROM lines WHERE line IS NOT NULL
+)
+SELECT line_id, (generate_subscripts(parts, 1) - 1)::INTEGER AS piece, file_id,
+       unnest(parts) AS text
+FROM split_lines"""
+)
+
+TOKENIZE_SQL = """
+WITH lines AS (SELECT DISTINCT line_id, line FROM corpus_lines),
+t AS (SELECT line_id, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS toks FROM lines)
+SELECT line_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS pos, unnest(toks) AS token FROM t"""
+
+NORMALIZE_TERMS_SQL = (
+    """
+WITH tokens AS (
+  SELECT DISTINCT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS token FROM corpus_lines
+)
+SELECT token, """
+    + WORD_OF_TOKEN
+    + " AS word FROM tokens"
+)
+
+MERGED_DOCUMENT_NAMES_SQL = (
+    "WITH"
+    + CORPUS_LINES
+    + """, shared AS (SELECT doc, count(*) AS n_files FROM visible GROUP BY doc HAVING count(*) >= 2)
+SELECT s.doc, s.n_files::BIGINT AS n_files,
+       (SELECT count(DISTINCT l.line_id) FROM corpus_lines l JOIN visible v USING (file_id)
+        WHERE v.doc = s.doc)::BIGINT AS n_lines
+FROM shared s"""
+)
+
+INDEX_INPUT_REPORT_SQL = (
+    """
+WITH f AS (
+  SELECT file_id, regexp_extract(path, '[^/]*$') AS doc,
+         version = max(version) OVER (PARTITION BY path) AS current
+  FROM corpus_files
+), files AS (
+  SELECT file_id, current, starts_with(doc, '_') OR starts_with(doc, '.') AS hidden FROM f
+), per_line AS (
+  SELECT line_id, any_value(file_id) AS file_id, count(*) AS copies,
+         bool_or(line IS NULL) AS is_null
+  FROM corpus_lines GROUP BY line_id
+), tagged AS (SELECT * FROM per_line LEFT JOIN files USING (file_id)),
+kinds AS (
+  SELECT 'unlisted_line' AS kind, count(*) FILTER (WHERE hidden IS NULL) AS n FROM tagged
+  UNION ALL SELECT 'hidden_line', count(*) FILTER (WHERE hidden) FROM tagged
+  UNION ALL SELECT 'superseded_line', count(*) FILTER (WHERE NOT hidden AND NOT current) FROM tagged
+  UNION ALL SELECT 'null_line', count(*) FILTER (WHERE is_null) FROM tagged
+  UNION ALL SELECT 'redelivered_line', count(*) FILTER (WHERE copies > 1) FROM tagged
+  UNION ALL SELECT 'empty_file', count(*) FROM files
+    WHERE current AND NOT hidden AND file_id NOT IN (SELECT file_id FROM corpus_lines)
+)
+SELECT kind, n::BIGINT AS n FROM kinds"""
+)
