@@ -42,7 +42,18 @@ def has_width(v: Column | str, dim: int) -> Column:
     return F.coalesce(v.isNotNull() & (F.size(v) >= check_dim(dim)), F.lit(False))
 
 
+# Widest vector whose checks are unrolled per coordinate; wider ones use one array lambda so
+# that generated code stays small.
+MAX_UNROLLED_DIM = 16
+
+
+def _leading(v: Column | str, dim: int) -> Column:
+    return F.slice(_col(v), 1, dim).cast("array<double>")
+
+
 def no_null_elements(v: Column | str, dim: int) -> Column:
+    if dim > MAX_UNROLLED_DIM:
+        return F.coalesce(F.forall(_leading(v, dim), lambda x: x.isNotNull()), F.lit(False))
     cond = F.lit(True)
     for x in elements(v, dim):
         cond = cond & x.isNotNull()
@@ -54,6 +65,8 @@ def all_finite(v: Column | str, dim: int) -> Column:
 
     Spark orders NaN above every number, so ``abs(x) < inf`` holds exactly for finite x.
     """
+    if dim > MAX_UNROLLED_DIM:
+        return F.coalesce(F.forall(_leading(v, dim), lambda x: F.abs(x) < F.lit(INF)), F.lit(False))
     cond = F.lit(True)
     for x in elements(v, dim):
         cond = cond & (F.abs(x) < F.lit(INF))
@@ -70,6 +83,8 @@ def is_usable(v: Column | str, dim: int, *, finite: bool) -> Column:
 
 def truncate(v: Column | str, dim: int) -> Column:
     """The first ``dim`` coordinates as ``array<double>`` (float input is widened first)."""
+    if dim > MAX_UNROLLED_DIM:
+        return _leading(v, check_dim(dim))
     return F.array(*elements(v, dim))
 
 

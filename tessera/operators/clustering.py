@@ -55,23 +55,44 @@ def collect_centers(centers: DataFrame, dim: int, cid: str = "cid", center: str
     return sorted(out)
 
 
-def _distance_literal(v: str, c: Sequence[float], dim: int, unrolled: bool) -> Column:
-    if unrolled:
-        return vx.squared_distance_to(v, c, dim)
-    # one small lambda per centre keeps generated methods under the JVM's 64 KiB limit
-    terms = F.zip_with(F.array(*[F.lit(float(x)) for x in c[:dim]]), vx.truncate(v, dim), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(terms, F.lit(0.0), lambda s, t: s + t)
+def _centers_array(centers: Sequence[Center], dim: int) -> Column:
+    """The centres as one literal ``array<struct<cid, c>>``; the optimizer folds it into a
+    single constant that generated code references instead of inlining."""
+    return F.array(
+        *[
+            F.struct(F.lit(cid).cast("bigint").alias("cid"), F.array(*[F.lit(float(x)) for x in c[:dim]]).alias("c"))
+            for cid, c in centers
+        ]
+    )
+
+
+def _nearest_in_array(v: str, arr: Column) -> Column:
+    """Nearest centre of an ``array<struct<cid, c>>`` column: struct(dist2, cid), ties to the
+    lowest cid. Array lambdas keep the generated code the same size for any k and dim."""
+    def dist(c):
+        terms = F.zip_with(c["c"], F.col(v), lambda a, b: (a - b) * (a - b))
+        return F.aggregate(terms, F.lit(0.0), lambda s, t: s + t)
+
+    return F.array_min(F.transform(arr, lambda c: F.struct(dist(c).alias("dist2"), c["cid"].alias("cid"))))
 
 
 def _nearest_literal(v: str, centers: Sequence[Center], dim: int) -> Column:
-    unrolled = len(centers) * dim <= MAX_UNROLLED_VALUES
+    if len(centers) * dim > MAX_UNROLLED_VALUES:
+        return _nearest_in_array(v, _centers_array(centers, dim))
     cands = [
-        F.struct(_distance_literal(v, c, dim, unrolled).alias("dist2"), F.lit(cid).cast("bigint").alias("cid"))
+        F.struct(vx.squared_distance_to(v, c, dim).alias("dist2"), F.lit(cid).cast("bigint").alias("cid"))
         for cid, c in centers
     ]
     return cands[0] if len(cands) == 1 else F.least(*cands)
 
 
+def _distance_to(v: str, c: Sequence[float], dim: int, unrolled: bool) -> Column:
+    if unrolled:
+        return vx.squared_distance_to(v, c, dim)
+    terms = F.zip_with(F.array(*[F.lit(float(x)) for x in c[:dim]]), F.col(v), lambda a, b: (a - b) * (a - b))
+    return F.aggregate(terms, F.lit(0.0), lambda s, t: s + t)
+
+
 def _batches(centers: Sequence[Center], dim: int) -> list[list[Center]]:
     size = max(1, MAX_LITERAL_VALUES // dim)
     return [list(centers[i : i + size]) for i in range(0, len(centers), size)]
@@ -102,7 +123,7 @@ def distances_to_centers(points: DataFrame, centers: Sequence[Center], dim: int,
             *[
                 F.struct(
                     F.lit(cid).cast("bigint").alias("cid"),
-                    _distance_literal(v, c, dim, len(batch) * dim <= MAX_UNROLLED_VALUES).alias("dist2"),
+                    _distance_to(v, c, dim, len(batch) * dim <= MAX_UNROLLED_VALUES).alias("dist2"),
                 )
                 for cid, c in batch
             ]
@@ -128,13 +149,23 @@ class KMeansRun:
 
 
 def _group_expr(group: str | None, centers: dict, dim: int, v: str) -> Column:
+    """Nearest centre of each point among its own group's centres.
+
+    The groups' centre arrays form one literal map keyed by group (plus one array for the null
+    group), so the expression has the same small size for any number of groups.
+    """
     if group is None:
         return _nearest_literal(v, centers[None], dim)
-    expr = None
-    for g, cs in centers.items():
-        cond = F.col(group).isNull() if g is None else F.col(group).eqNullSafe(F.lit(g))
-        expr = F.when(cond, _nearest_literal(v, cs, dim)) if expr is None else expr.when(cond, _nearest_literal(v, cs, dim))
-    return expr
+    named = [(g, cs) for g, cs in centers.items() if g is not None]
+    arr = None
+    if named:
+        keys = F.array(*[F.lit(g) for g, _ in named])
+        vals = F.array(*[_centers_array(cs, dim) for _, cs in named])
+        arr = F.try_element_at(F.map_from_arrays(keys, vals), F.col(group))
+    if None in centers:
+        null_arr = _centers_array(centers[None], dim)
+        arr = F.when(F.col(group).isNull(), null_arr) if arr is None else F.when(F.col(group).isNull(), null_arr).otherwise(arr)
+    return _nearest_in_array(v, arr)
 
 
 def _sqdist(a: Sequence[float], b: Sequence[float]) -> float:
