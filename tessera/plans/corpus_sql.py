@@ -346,3 +346,9 @@ kinds AS (
 )
 SELECT kind, n::BIGINT AS n FROM kinds"""
 )
+
+PARSE_INDEX_LINES_SQL = (
+    POSTINGS
+    + """SELECT word, row_number() OVER (PARTITION BY word ORDER BY doc)::INTEGER AS pos, doc, tf
+FROM postings"""
+)
