@@ -116,6 +116,27 @@ def squared_distance_to(v: Column | str, point: Sequence[float], dim: int) -> Co
     return _terms(elements(v, dim), [F.lit(float(c)) for c in point[:dim]])
 
 
+def double_sql(x: float) -> str:
+    """A SQL literal that reads back as exactly the double ``x`` (finite values only)."""
+    return f"({float(x)!r}D)"
+
+
+def squared_distance_to_sql(v: str, point: Sequence[float], dim: int) -> str:
+    """SQL text of :func:`squared_distance_to` for a column named ``v``.
+
+    Building the expression as one SQL string costs one call into the JVM, where building it
+    from Column objects costs several per term; k-means builds it anew every round.
+    """
+    check_dim(dim)
+    if len(point) < dim:
+        raise ValueError(f"fixed vector has {len(point)} values, fewer than dim={dim}")
+    total = "0.0D"
+    for i, c in enumerate(point[:dim]):
+        d = f"({double_sql(c)} - CAST(get(`{v}`, {i}) AS DOUBLE))"
+        total = f"({total} + {d} * {d})"
+    return total
+
+
 def add(a: Column | str, b: Column | str, dim: int) -> Column:
     """Element-wise sum of two vector columns."""
     return F.array(*[x + y for x, y in zip(elements(a, dim), elements(b, dim))])

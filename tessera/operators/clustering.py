@@ -80,15 +80,15 @@ def _nearest_literal(v: str, centers: Sequence[Center], dim: int) -> Column:
     if len(centers) * dim > MAX_UNROLLED_VALUES:
         return _nearest_in_array(v, _centers_array(centers, dim))
     cands = [
-        F.struct(vx.squared_distance_to(v, c, dim).alias("dist2"), F.lit(cid).cast("bigint").alias("cid"))
+        f"named_struct('dist2', {vx.squared_distance_to_sql(v, c, dim)}, 'cid', CAST({int(cid)} AS BIGINT))"
         for cid, c in centers
     ]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
+    return F.expr(cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")")
 
 
 def _distance_to(v: str, c: Sequence[float], dim: int, unrolled: bool) -> Column:
     if unrolled:
-        return vx.squared_distance_to(v, c, dim)
+        return F.expr(vx.squared_distance_to_sql(v, c, dim))
     terms = F.zip_with(F.array(*[F.lit(float(x)) for x in c[:dim]]), F.col(v), lambda a, b: (a - b) * (a - b))
     return F.aggregate(terms, F.lit(0.0), lambda s, t: s + t)
 
