@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.runtime import work_root
 from tessera.functions.text import index_line, index_word, java_string_hash_shard, tokens, utf16_key
 
 
@@ -83,6 +84,7 @@ def global_rank(df: DataFrame, order: list, name: str, *, partitions: int | None
     per-partition counts, one small row per partition) plus the row's place in it.
     """
     spark = df.sparkSession
+    work_root(spark)  # makes sure the session has a checkpoint folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = (
         df.repartitionByRange(n, *order)
