@@ -352,3 +352,27 @@ PARSE_INDEX_LINES_SQL = (
     + """SELECT word, row_number() OVER (PARTITION BY word ORDER BY doc)::INTEGER AS pos, doc, tf
 FROM postings"""
 )
+
+TABLE_INVERTED_INDEX_SQL = (
+    """WITH tokens AS (
+  SELECT CAST(doc_id AS VARCHAR) AS doc, unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS token
+  FROM documents
+),
+words AS (SELECT doc, """
+    + WORD_OF_TOKEN
+    + """ AS word FROM tokens),
+postings AS (SELECT word, doc, count(*)::BIGINT AS tf FROM words GROUP BY word, doc)
+SELECT word, count(*)::BIGINT AS df,
+       word || chr(9) || ': ' || count(*) || ' :'
+            || string_agg(' (' || doc || ', ' || tf || ')', '' ORDER BY doc) AS line
+FROM postings GROUP BY word"""
+)
+
+STREAMING_DAILY_COUNTS_SQL = (
+    TIMED_POSTINGS
+    + """SELECT (read_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE line IS NULL)::BIGINT AS n_null,
+       sum(coalesce(len(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')), 0))::BIGINT AS n_tokens,
+       count(DISTINCT doc)::BIGINT AS n_docs
+FROM lines GROUP BY 1"""
+)

@@ -155,3 +155,37 @@ WITH e AS (
     AND {_finite('(embedding::DOUBLE[])', 64)}
 )
 SELECT label, count(*)::BIGINT AS n, {_mean_list('v', 64)} AS center FROM e GROUP BY label"""
+
+# Java's split at single spaces (trailing empty fields dropped) and its double literal syntax.
+_FIELDS = (
+    "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, ' '), ' ') END"
+)
+_JAVA_DOUBLE = (
+    "^[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+    "|0[xX]([0-9a-fA-F]+\\.?|[0-9a-fA-F]*\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+)
+
+VECTOR_LINE_CHECKS = f"""
+WITH f AS (SELECT line_id, {_FIELDS} AS fields FROM vector_lines),
+c AS (
+  SELECT line_id, fields,
+         list_filter(range(1, {DIM + 1}),
+                     lambda i: len(fields) < i OR NOT regexp_full_match(fields[i], '{_JAVA_DOUBLE}'))[1] AS field
+  FROM f
+)
+"""
+
+READ_VECTORS_SQL = (
+    VECTOR_LINE_CHECKS
+    + f"""SELECT line_id,
+       list_transform(fields[1:{DIM}], lambda x: TRY_CAST(regexp_replace(x, '[fFdD]$', '') AS DOUBLE)) AS v
+FROM c WHERE field IS NULL"""
+)
+
+VECTOR_LINE_REJECTS_SQL = (
+    VECTOR_LINE_CHECKS
+    + """SELECT line_id, field::INTEGER AS field,
+       CASE WHEN len(fields) < field THEN 'missing_field' ELSE 'bad_number' END AS reason
+FROM c WHERE field IS NOT NULL"""
+)

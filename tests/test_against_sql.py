@@ -8,10 +8,14 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import cluster_jobs, corpus_analysis, corpus_sql, indexing, vector_jobs, vector_sql
+from tessera.plans import cluster_jobs, corpus_analysis, corpus_sql, indexing, stream_jobs, vector_jobs, vector_sql
 
 CASES = [
     (indexing.inverted_index, corpus_sql.INVERTED_INDEX_SQL),
+    (indexing.table_inverted_index, corpus_sql.TABLE_INVERTED_INDEX_SQL),
+    (vector_jobs.read_vectors, vector_sql.READ_VECTORS_SQL),
+    (vector_jobs.vector_line_rejects, vector_sql.VECTOR_LINE_REJECTS_SQL),
+    (stream_jobs.streaming_daily_counts, corpus_sql.STREAMING_DAILY_COUNTS_SQL),
     (indexing.term_frequency, corpus_sql.TERM_FREQUENCY_SQL),
     (indexing.document_frequency, corpus_sql.DOCUMENT_FREQUENCY_SQL),
     (indexing.posting_lists, corpus_sql.POSTING_LISTS_SQL),

@@ -37,3 +37,8 @@ def test_vector_sums_aggregate_partially_without_exploding(spark, sf0001):
 def test_nearest_centre_does_not_shuffle_points(spark, sf0001):
     plan = _plan(cluster_jobs.nearest_center(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_top_k_per_centre_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(cluster_jobs.knn_to_centers(spark, sf0001))
+    assert "WindowGroupLimit" in plan
