@@ -17,9 +17,11 @@ from tessera.runtime import broadcast_if_small
 from tessera.sources import corpus as cs
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(reader, path: str) -> DataFrame | None:
+    """``reader.parquet(path)`` (``reader`` a session or a configured reader), or None when
+    nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (reader.read if isinstance(reader, SparkSession) else reader).parquet(path)
     except AnalysisException:
         return None
 
@@ -27,14 +29,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class IncrementalIndex:
     """An index maintained from batches of newly loaded lines.
 
-    Each batch is one folder ``<state>/batch=<key>`` holding, written by a single job, the
-    ``line_id`` of every line it indexed and the postings delta ``(word, doc, tf)`` of those
-    lines, so ids and postings land together or not at all. Lines already indexed by an
-    earlier batch are dropped with an anti-join against the recorded ids, so a redelivery
-    counts once, and a batch whose folder exists is never applied again. Every
-    ``compact_every`` batches the newest base and the later batches are merged by
-    ``(word, doc)`` (ids by ``line_id``) into a new base ``<state>/base-<n>``, so each step
-    reads one base and a bounded number of batch folders.
+    Each batch is one folder ``<state>/batches/batch=<key>`` holding, written by a single job,
+    the ``line_id`` of every line it indexed and the postings delta ``(word, doc, tf)`` of
+    those lines, so ids and postings land together or not at all (the job commit makes the
+    folder's data visible). Lines already indexed by an earlier batch are dropped with an
+    anti-join against the recorded ids, so a redelivery counts once, and a batch whose folder
+    holds data is never applied again. Keys must sort in the order batches are applied, as
+    ISO dates do. Every ``compact_every`` batches the newest base and the later batches are
+    merged by ``(word, doc)`` (ids by ``line_id``) into a new base
+    ``<state>/bases/upto=<key>``, so each step reads one base and a bounded number of batches.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, files: DataFrame, compact_every: int = 16):
@@ -42,47 +45,48 @@ class IncrementalIndex:
         self.state = state_dir.rstrip("/")
         self.visible = broadcast_if_small(cs.visible_files(files))
         self.compact_every = compact_every
-        listing = _read_or_none(spark, f"{self.state}/log")
-        rows = [] if listing is None else listing.collect()
-        self.done = sorted((r["seq"], r["kind"], r["key"]) for r in rows)
+        self.batches = self._keys("batches", "batch")
+        self.bases = self._keys("bases", "upto")
+
+    def _keys(self, folder: str, column: str) -> list[str]:
+        found = _read_or_none(
+            self.spark.read.option("basePath", f"{self.state}/{folder}")
+            .option("mergeSchema", "false")
+            .schema(f"line_id bigint, word string, doc string, tf bigint, {column} string"),
+            f"{self.state}/{folder}",
+        )
+        return [] if found is None else sorted(r[0] for r in found.select(column).distinct().collect())
 
     def applied(self) -> list[str]:
-        return [k for _, kind, k in self.done if kind == "batch"]
-
-    def _base(self) -> tuple[int, str | None]:
-        bases = [(seq, k) for seq, kind, k in self.done if kind == "base"]
-        return bases[-1] if bases else (0, None)
+        return list(self.batches)
 
-    def _tables(self) -> DataFrame | None:
+    def _tables(self, upto: str | None = None) -> DataFrame | None:
         """The newest base and every batch applied after it, as one DataFrame."""
-        base_seq, base = self._base()
-        paths = ([f"{self.state}/{base}"] if base else []) + [
-            f"{self.state}/batch={k}" for seq, kind, k in self.done if kind == "batch" and seq > base_seq
+        base = self.bases[-1] if self.bases else None
+        paths = ([f"{self.state}/bases/upto={base}"] if base else []) + [
+            f"{self.state}/batches/batch={k}"
+            for k in self.batches
+            if (base is None or k > base) and (upto is None or k <= upto)
         ]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def _log(self, kind: str, key: str) -> None:
-        seq = len(self.done) + 1
-        self.spark.createDataFrame([(seq, kind, key)], "seq int, kind string, key string").write.parquet(
-            f"{self.state}/log/entry={seq:08d}"
-        )
-        self.done.append((seq, kind, key))
-
     def apply(self, key: str, lines: DataFrame) -> bool:
         """Index the lines of one batch; returns False when the batch was applied before."""
-        if key in self.applied():
+        if key in self.batches:
             return False
+        if self.batches and key < self.batches[-1]:
+            raise ValueError(f"batch {key!r} sorts before the last applied batch {self.batches[-1]!r}")
         new = cs.distinct_lines(lines.select("line_id", "file_id", "line"))
         known = self._tables()
         if known is not None:
             new = new.join(known.filter(F.col("line_id").isNotNull()).select("line_id"), "line_id", "left_anti")
         counted = new.join(self.visible, "file_id")
-        nulls = [F.lit(None).cast(t).alias(c) for c, t in (("word", "string"), ("doc", "string"), ("tf", "bigint"))]
-        ids = counted.select("line_id", *nulls)
+        ids = counted.select("line_id", *_null_posting())
         delta = ix.term_frequency(counted).select(F.lit(None).cast("bigint").alias("line_id"), "word", "doc", "tf")
-        ids.unionByName(delta).write.mode("overwrite").parquet(f"{self.state}/batch={key}")
-        self._log("batch", key)
-        since_base = sum(1 for seq, kind, _ in self.done if kind == "batch" and seq > self._base()[0])
+        ids.unionByName(delta).write.mode("overwrite").parquet(f"{self.state}/batches/batch={key}")
+        self.batches.append(key)
+        base = self.bases[-1] if self.bases else None
+        since_base = sum(1 for k in self.batches if base is None or k > base)
         if self.compact_every and since_base >= self.compact_every:
             self.compact()
         return True
@@ -90,14 +94,15 @@ class IncrementalIndex:
     def compact(self) -> None:
         """Merge the newest base and the later batches into a new base."""
         known = self._tables()
-        if known is None:
+        if known is None or not self.batches:
             return
-        name = f"base-{len(self.done) + 1:08d}"
+        upto = self.batches[-1]
         ids = known.filter(F.col("line_id").isNotNull()).select("line_id").distinct()
-        nulls = [F.lit(None).cast(t).alias(c) for c, t in (("word", "string"), ("doc", "string"), ("tf", "bigint"))]
         merged = self.postings().select(F.lit(None).cast("bigint").alias("line_id"), "word", "doc", "tf")
-        ids.select("line_id", *nulls).unionByName(merged).write.mode("overwrite").parquet(f"{self.state}/{name}")
-        self._log("base", name)
+        ids.select("line_id", *_null_posting()).unionByName(merged).write.mode("overwrite").parquet(
+            f"{self.state}/bases/upto={upto}"
+        )
+        self.bases.append(upto)
 
     def postings(self) -> DataFrame:
         """Current postings ``(word, doc, tf)``: newest base plus the batches after it."""
@@ -108,6 +113,11 @@ class IncrementalIndex:
         return d.groupBy("word", "doc").agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
+def _null_posting() -> list:
+    """Empty posting columns for the rows that record an indexed line id."""
+    return [F.lit(None).cast(t).alias(c) for c, t in (("word", "string"), ("doc", "string"), ("tf", "bigint"))]
+
+
 def file_generations(files: DataFrame) -> DataFrame:
     """Listing rows with ``gen``: the place of each version of a path in ``listed_at`` order."""
     order = Window.partitionBy("path").orderBy("listed_at", "version")
