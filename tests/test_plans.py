@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from tessera.plans import cluster_jobs, indexing, vector_jobs
 
 
+def _explain(df, **kw) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(**kw)
+    return out.getvalue()
+
+
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return _explain(df, mode="formatted")
 
 
 def test_index_plan_is_jvm_only_and_partially_aggregated(spark, sf0001):
@@ -23,7 +33,8 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_filter_on_word_reaches_below_the_aggregates(spark, sf0001):
     df = indexing.document_frequency(spark, sf0001).filter("word = 'the'")
-    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    text = _explain(df, extended=True)
+    optimized = text[text.index("== Optimized Logical Plan ==") : text.index("== Physical Plan ==")]
     agg_pos = optimized.find("Aggregate")
     filter_pos = optimized.rfind("Filter")
     assert filter_pos > agg_pos  # the filter sits under (after, in tree text) the aggregates
