@@ -91,3 +91,28 @@ def test_four_decimal_format(spark):
     df = spark.createDataFrame(rows, "v array<double>")
     got = [r[0] for r in df.select(vx.format_four_decimals("v", 2)).collect()]
     assert got == ["1.0000 2.5000 ", "0.0313 0.0002 ", "-0.0000 1234567.5000 ", "NaN Infinity "]
+
+
+def test_text_round_trip_keeps_four_decimals(spark, sf0001, scratch):
+    import os
+
+    from tessera.plans import vector_jobs
+
+    rows = vector_jobs.vector_export_roundtrip(spark, sf0001, output=os.path.join(scratch, "rt")).collect()
+    assert rows
+    for r in rows:
+        if math.isfinite(r.x):
+            assert r.y is not None and abs(r.x - r.y) <= 0.00005 + 1e-12
+        else:
+            assert (math.isnan(r.x) and math.isnan(r.y)) or r.x == r.y
+
+
+def test_vector_export_refuses_an_existing_folder(spark, sf0001, scratch):
+    import os
+
+    from tessera.plans import vector_jobs
+
+    out = os.path.join(scratch, "vec")
+    vector_jobs.write_vectors(spark, sf0001, output=out)
+    with pytest.raises(Exception):
+        vector_jobs.write_vectors(spark, sf0001, output=out)
