@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
 from tessera.operators import clustering as cl
-from tessera.runtime import new_work_dir
+from tessera.runtime import new_work_dir, row_count_at_most
 from tessera.sinks.vector_text import write_vector_text
 from tessera.sources import vectors as vs
 from tessera.sources.corpus import read_table
@@ -128,10 +128,13 @@ def kmeans_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means within each dataset, all runs from the same seeds, in one pass per round."""
     points = _usable(spark, tables_dir)
-    groups = [r["dataset"] for r in points.select("dataset").distinct().collect()]
-    if len(groups) * 64 > cl.MAX_CENTERS:
-        raise ValueError("too many groups for per-group k-means in one job")
     seeds = _seeds(spark, tables_dir)
+    # one set of centres per group lives in the driver, so the group count is checked first
+    groups_df = points.select("dataset").distinct()
+    limit = max(1, cl.MAX_CENTERS // max(1, len(seeds)))
+    if row_count_at_most(groups_df, limit) is None:
+        raise ValueError("too many groups for per-group k-means in one job")
+    groups = [r["dataset"] for r in groups_df.collect()]
     run = _run(spark, points, {g: seeds for g in groups}, group="dataset")
     state = spark.read.parquet(run.state_dir)
     last = state.groupBy("grp").agg(F.max("r").alias("last_r")).withColumnRenamed("grp", "last_grp")
