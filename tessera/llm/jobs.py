@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import passage_removal, simhash_dedup, source_mix, token_files, toxicity
+from tessera.llm import (
+    language_id,
+    license_scan,
+    passage_removal,
+    personal_data_spans,
+    simhash_dedup,
+    source_mix,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from tessera.llm.common import held_out
 from tessera.runtime import new_work_dir
 from tessera.sources.corpus import read_table
@@ -82,3 +92,54 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the url rules or by what holds for its aliases."""
+    judged = url_rules.judge_pages(read_table(spark, tables_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    found = license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+    starts = F.transform("places", lambda p: p["place"])
+    base = F.array_distinct(F.transform("places", lambda p: p["label"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, "found")), ",").alias("labels"),
+        "score",
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document, as counts by kind and as places."""
+    found = personal_data_spans.find_personal_data(read_table(spark, tables_dir, "documents"))
+    names = F.array(*[F.lit(k) for k in personal_data_spans.KINDS])
+
+    def places(spans: str) -> Column:
+        text = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"]))
+        return F.array_join(text, ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[number(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data_spans.KINDS)],
+        F.sha2(places("base"), 256).alias("base_sha256"),
+        places("spans").alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by models that have not seen a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.train_languages(docs.filter(~held_out(F.col("doc_id"), 4, 2)))
+    scored = language_id.score_languages(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score", "accepted")
