@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    bm25_search,
     language_id,
     license_scan,
     passage_removal,
@@ -143,3 +144,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train_languages(docs.filter(~held_out(F.col("doc_id"), 4, 2)))
     scored = language_id.score_languages(docs, model, ["doc_id"])
     return scored.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for each document whose id is divisible by 20."""
+    docs = read_table(spark, tables_dir, "documents")
+    queries = docs.filter("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return bm25_search.search(docs, queries)
