@@ -18,81 +18,71 @@ are found each for itself, and a document finds itself.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import save
-from tessera.llm.passage_removal import words_of
+from tessera.llm.common import different_words, save, slices
 
 K1, B = 1.2, 0.75
 SHARD_POSTINGS = 8_000_000
 FREQUENT = 256  # words of a shard that can be looked up by document
 BLOCK = 64  # documents
+CHUNK_BYTES = 8_000_000
 QUERY_BLOCK_WORDS = 2_000_000  # words of the queries that a task holds at once
 DIGITS = 6  # sums in another order differ far below this
+SLACK = 0.01  # more than single precision loses in a sum
 
 SHARD_SCHEMA = (
     "doc_ids array<bigint>, lengths binary, words binary, offsets binary, docs binary, counts binary, n_words long"
 )
 
 
-class WordHashes:
-    """64-bit hashes of words; those of the current batch are kept."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    from xxhash import xxh64_intdigest
 
-    def __init__(self):
-        self.known: dict[str, int] = {}
-
-    def of(self, words) -> np.ndarray:
-        from xxhash import xxh64_intdigest
-
-        if len(self.known) > 500_000:
-            self.known.clear()
-        known = self.known
-        return np.fromiter((known.get(w) or known.setdefault(w, xxh64_intdigest(w)) for w in words), np.uint64, len(words))
+    return np.fromiter(map(xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
 def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
     """One row per shard of ``docs(doc_id, text)``; a task closes a shard at ``shard_postings``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         ids: list = []
-        lengths: list[int] = []
-        words: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
+        lengths, docs_, words, counts = [], [], [], []
         held = 0
 
         def close() -> pa.RecordBatch:
-            word, count = np.concatenate(words), np.concatenate(counts)
-            doc = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+            word, count, doc = np.concatenate(words), np.concatenate(counts), np.concatenate(docs_)
             order = np.argsort(word, kind="stable")
             word = word[order]
             first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
             offsets = np.append(first, len(word)).astype(np.int64)
-            values = [np.array(lengths, np.int32), word[first], offsets, doc[order], count[order]]
+            values = [np.concatenate(lengths), word[first], offsets, doc[order], count[order]]
             arrays = [pa.array([ids], pa.list_(pa.int64())), *[pa.array([v.tobytes()], pa.binary()) for v in values]]
             names = ["doc_ids", "lengths", "words", "offsets", "docs", "counts", "n_words"]
-            return pa.RecordBatch.from_arrays([*arrays, pa.array([sum(lengths)], pa.int64())], names)
+            return pa.RecordBatch.from_arrays([*arrays, pa.array([int(sum(n.sum() for n in lengths))], pa.int64())], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = Counter(words_of(text.as_py()))
-                if not found:
-                    continue
-                ids.append(doc_id)
-                lengths.append(found.total())
-                words.append(hashes.of(found.keys()))
-                counts.append(np.fromiter(found.values(), np.int32, len(found)))
-                held += len(found)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+            for a, b in slices(sizes, CHUNK_BYTES):
+                of, word, known, count = different_words(batch.column(1).slice(a, b - a))
+                filled, of = np.unique(of, return_inverse=True)
+                docs_.append((of + len(ids)).astype(np.int32))
+                lengths.append(np.bincount(of, count, len(filled)).astype(np.int32))
+                ids += batch.column(0).slice(a, b - a).take(pa.array(filled)).to_pylist()
+                words.append(_hashes(known)[word])
+                counts.append(count.astype(np.int32))
+                held += len(word)
                 if held >= shard_postings:
                     yield close()
-                    held, ids, lengths, words, counts = 0, [], [], [], []
+                    held, ids = 0, []
+                    lengths, docs_, words, counts = [], [], [], []
         if ids:
             yield close()
 
@@ -115,12 +105,10 @@ def _weighted_queries(queries: DataFrame, index: DataFrame, n_docs: int) -> Data
     """(query_id, words, weights): every query's word hashes and inverse document frequencies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            words = [hashes.of(set(words_of(t.as_py()))).view(np.int64) for t in batch.column(1)]
-            ids = np.repeat(np.arange(len(words)), [len(w) for w in words])
-            flat = np.concatenate(words) if words else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids)), pa.array(flat)], ["query_id", "word"])
+            of, word, known, _ = different_words(batch.column(1))
+            flat = pa.array(_hashes(known).view(np.int64)[word])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), flat], ["query_id", "word"])
 
     asked = queries.select("query_id", "text").mapInArrow(run, "query_id long, word long").distinct()
     weight = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -182,7 +170,7 @@ class Shard:
         sizes = self.offsets[places + 1] - first
         done = np.cumsum(sizes)
         at = np.repeat(first - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)
-        return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), self.n)
+        return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), self.n).astype(np.float64)
 
     def top(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best documents and their scores, best first."""
@@ -190,22 +178,34 @@ class Shard:
         rare = columns < 0
         scores = self._sum(places[rare], weights[rare])
         columns, places, weights = columns[~rare], places[~rare], weights[~rare]
+        spread = np.zeros(self.table.shape[1], np.float32)  # weight of each frequent word
+        spread[columns] = weights
         threshold = 0.0
         if self.n > k:
             first = np.argpartition(scores, -k)[-k:]
-            threshold = float((scores[first] + self.table[first][:, columns] @ weights).min()) - 10.0**-DIGITS
-        order = np.argsort(self.most[places] * weights)
-        skipped = order[: np.searchsorted(np.cumsum((self.most[places] * weights)[order]), threshold)]
-        read = np.setdiff1d(order, skipped, assume_unique=True)
+            threshold = float((scores[first] + self.table[first] @ spread).min()) - SLACK
+        most = self.most[places] * weights
+        order = np.argsort(most)
+        read = order[np.searchsorted(np.cumsum(most[order]), threshold) :]
         scores += self._sum(places[read], weights[read])
-        columns, weights = columns[skipped], weights[skipped]
-        bound = np.repeat(self.block_most[:, columns] @ weights, BLOCK)[: self.n]
-        docs = np.flatnonzero((scores + bound >= threshold) & (scores + bound > 0))
-        exact = np.round(scores[docs] + self.table[docs][:, columns] @ weights, DIGITS)
+        spread[columns[read]] = 0
+        bound = np.repeat(self.block_most @ spread, BLOCK)[: self.n] + scores
+        docs = np.flatnonzero((bound >= threshold) & (bound > 0))
+        near = scores[docs] + self.table[docs] @ spread
+        if len(docs) > k:
+            docs = docs[near >= np.partition(near, -k)[-k] - SLACK]
+        # The few that remain are summed again in full precision.
+        exact = np.round(scores[docs] + self.table[docs].astype(np.float64) @ self._full(spread, columns, weights), DIGITS)
         best = np.lexsort((self.doc_ids[docs], -exact))[:k]
         best = best[exact[best] > 0]
         return docs[best], exact[best]
 
+    @staticmethod
+    def _full(spread: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        full = np.zeros(len(spread))
+        full[columns] = weights
+        return np.where(spread > 0, full, 0)
+
 
 def _search_shards(index: DataFrame, block: QueryBlock, mean_length: float, k: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

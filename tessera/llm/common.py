@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,24 @@ def slices(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def different_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """(text, word, words, count): each text's different words, as places in ``words``, in order.
+
+    Words are those of ``[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+`` after lower-casing A-Z.
+    """
+    lower = pc.ascii_lower(pc.fill_null(texts, ""))
+    lists = pc.split_pattern_regex(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    coded = lists.flatten().dictionary_encode()
+    words, size = coded.dictionary, max(1, len(coded.dictionary))
+    of = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    keys = np.sort(of * size + coded.indices.to_numpy())
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    counts = np.diff(first, append=len(keys))
+    text, word = np.divmod(keys[first], size)
+    real = pc.binary_length(words).to_numpy()[word] > 0  # splits leave empty words at the edges
+    return text[real], word[real], words, counts[real]
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id's decimal text falls in ``fold``; a null id is in no fold."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))

@@ -12,12 +12,14 @@ repeated ids are kept as separate documents, next to each other; an empty table
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from tessera.llm.common import slices
 from tessera.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 8_000_000
-CHUNK_CHARS = 2_000_000
-CACHED_WORDS = 400_000
+CHUNK_BYTES = 16_000_000
+ENDINGS = ".,;:!?*#$%&)"  # splits off any letter or digit, and no special token ends so
 
 SHARD_SCHEMA = (
     "part int, seq int, n_tokens long, doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
@@ -35,52 +37,70 @@ SHARD_SCHEMA = (
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across a blank.
+    """Encodes whole batches with a tokenizer that drops white space and lower-cases.
 
-    Each different word is encoded once and its ids are kept, up to ``CACHED_WORDS`` words.
+    Such a tokenizer takes a run of letters as one piece and never joins characters across a
+    blank, so a batch's different words are encoded once each, without the punctuation that
+    ends them, and their ids are put in the places where the words stand.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it has
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.reset()
-
-    def reset(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        if not new:
-            return
-        encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        first = len(self.known)
-        self.known.update(zip(new, range(first, first + len(new))))
-        ends = self.starts[-1] + np.cumsum([len(e) for e in encoded], dtype=np.int64)
-        self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
-
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        self.letters = Tokenizer(self.tokenizer.model)  # for pieces that need no preparation
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and where those of each piece start and how many they are.
+
+        Runs of small letters need no preparation and go straight to the model.
+        """
+        ascii_ = pc.match_substring_regex(pieces, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        small = pc.and_(pc.utf8_is_alpha(pieces), pc.utf8_is_lower(pieces))
+        small = pc.and_(small, pc.equal(pieces, pc.utf8_normalize(pieces, "NFC"))).to_numpy(zero_copy_only=False)
+        groups = [np.flatnonzero(g) for g in (ascii_, small & ~ascii_, ~small)]
+        first, second, third = (_strings(pieces.take(pa.array(g))) for g in groups)
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(p)] for p in first]
+        found += [e.ids for e in self.letters.encode_batch_fast(second, add_special_tokens=False)]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(third, add_special_tokens=False)]
+        order = np.concatenate(groups)
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        starts, sizes = np.zeros(len(pieces), np.int32), np.zeros(len(pieces), np.int32)
+        starts[order], sizes[order] = np.cumsum(lengths) - lengths, lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32), starts, sizes
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text with its end id."""
-        if len(self.known) > CACHED_WORDS:
-            self.reset()
-        words: list[str] = []
-        ends = []
-        for text in texts:
-            words += (text or "").replace("\n", " ").split(" ")
-            ends.append(len(words))
-        self.learn(set(words))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.starts[at + 1] - self.starts[at]
-        done = np.concatenate([[0], np.cumsum(sizes)])
-        flat = self.ids[np.repeat(self.starts[at] - done[:-1], sizes) + np.arange(done[-1])]
-        stops = done[np.array(ends, np.int64)]
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        core = pc.ascii_rtrim(words.dictionary, ENDINGS)
+        core = pc.if_else(pc.match_substring_regex(core, r"[\pL\pN]$"), core, words.dictionary)
+        ended = np.flatnonzero(pc.not_equal(core, words.dictionary).to_numpy(zero_copy_only=False))
+        tail = pc.extract_regex(words.dictionary.take(pa.array(ended)), f"(?P<end>[{re.escape(ENDINGS)}]+)$")
+        tail = pc.struct_field(tail, 0).dictionary_encode()
+        core = pc.if_else(pc.utf8_is_alpha(core), pc.ascii_lower(core), core).dictionary_encode()
+        pool, starts, sizes = self._pieces(pa.concat_arrays([core.dictionary, pa.array([""]), tail.dictionary]))
+
+        parts = np.full((len(words.dictionary), 2), len(core.dictionary), np.int32)  # a word, and its ending if any
+        parts[:, 0] = core.indices.to_numpy()
+        parts[ended, 1] = tail.indices.to_numpy() + len(core.dictionary) + 1
+        at = parts[words.indices.to_numpy()].ravel()
+        sizes = sizes[at]
+        done = np.zeros(len(at) + 1, np.int32)
+        np.cumsum(sizes, out=done[1:])
+        flat = pool[np.repeat(starts[at] - done[:-1], sizes) + np.arange(done[-1], dtype=np.int32)]
+        stops = done[2 * np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)].astype(np.int64)
         return np.insert(flat, stops, end_id), np.diff(stops, prepend=0) + 1
 
 
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, end_id: int, shard_tokens: int = SHARD_TOKENS
 ) -> None:
@@ -110,9 +130,9 @@ def write_token_files(
 
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            sizes = [len(t or "") for t in texts.to_pylist()]
-            for a, b in slices(sizes, CHUNK_CHARS):
-                flat, counts = encoder.encode(texts.slice(a, b - a).to_pylist(), end_id)
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+            for a, b in slices(sizes, CHUNK_BYTES):
+                flat, counts = encoder.encode(texts.slice(a, b - a), end_id)
                 doc_ids += ids[a:b]
                 lengths.append(counts)
                 tokens.append(flat)

@@ -51,20 +51,21 @@ class WaveletMatrix:
         levels = levels or max(1, int(symbols.max(initial=0)).bit_length())
         planes = []
         for level in range(levels - 1, -1, -1):
-            ones = (symbols >> level) & 1 == 1
+            ones = (symbols & symbols.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
         return cls(len(symbols), planes)
 
     def decode(self) -> np.ndarray:
         """All symbols in order, by undoing the moves from the last plane to the first."""
-        out = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.packed) <= 16 else np.uint32
+        out = np.zeros(self.n, kind)
         for level, packed in enumerate(reversed(self.packed)):
             ones = np.unpackbits(packed, count=self.n, bitorder="little").view(bool)
             zeros = self.n - np.count_nonzero(ones)
             above = np.empty_like(out)
             above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << level)
+            above[ones] = out[zeros:] | kind(1 << level)
             out = above
         return out
 
