@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -50,23 +51,24 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it has
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.letters = Tokenizer(self.tokenizer.model)  # for pieces that need no preparation
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        # The character that stands for each byte in the model's vocabulary.
+        sample = "".join(map(chr, [*range(0x80, 0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x110000, 64)]))
+        shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)[0][0]
+        self.shown = dict(zip(sample.encode(), shown))
 
     def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, and where those of each piece start and how many they are.
 
         Runs of small letters need no preparation and go straight to the model.
         """
-        ascii_ = pc.match_substring_regex(pieces, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        small = pc.and_(pc.utf8_is_alpha(pieces), pc.utf8_is_lower(pieces))
-        small = pc.and_(small, pc.equal(pieces, pc.utf8_normalize(pieces, "NFC"))).to_numpy(zero_copy_only=False)
-        groups = [np.flatnonzero(g) for g in (ascii_, small & ~ascii_, ~small)]
-        first, second, third = (_strings(pieces.take(pa.array(g))) for g in groups)
-        tokenize = self.tokenizer.model.tokenize
-        found = [[t.id for t in tokenize(p)] for p in first]
-        found += [e.ids for e in self.letters.encode_batch_fast(second, add_special_tokens=False)]
-        found += [e.ids for e in self.tokenizer.encode_batch_fast(third, add_special_tokens=False)]
+        small = pc.and_(pc.utf8_is_alpha(pieces), pc.utf8_is_lower(pieces)).to_numpy(zero_copy_only=False)
+        small &= [is_normalized("NFC", p) for p in _strings(pieces)]
+        groups = [np.flatnonzero(small), np.flatnonzero(~small)]
+        letters, others = (_strings(pieces.take(pa.array(g))) for g in groups)
+        tokenize, shown = self.tokenizer.model.tokenize, self.shown
+        letters = [p if p.isascii() else p.encode().decode("latin-1").translate(shown) for p in letters]
+        found = [[t.id for t in tokenize(p)] for p in letters]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         order = np.concatenate(groups)
         lengths = np.fromiter(map(len, found), np.int32, len(found))
         starts, sizes = np.zeros(len(pieces), np.int32), np.zeros(len(pieces), np.int32)
@@ -88,15 +90,21 @@ class WordEncoder:
         parts = np.full((len(words.dictionary), 2), len(core.dictionary), np.int32)  # a word, and its ending if any
         parts[:, 0] = core.indices.to_numpy()
         parts[ended, 1] = tail.indices.to_numpy() + len(core.dictionary) + 1
-        at = parts[words.indices.to_numpy()].ravel()
-        sizes = sizes[at]
-        done = np.zeros(len(at) + 1, np.int32)
-        np.cumsum(sizes, out=done[1:])
-        flat = pool[np.repeat(starts[at] - done[:-1], sizes) + np.arange(done[-1], dtype=np.int32)]
-        stops = done[2 * np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)].astype(np.int64)
+        pool, ends = _gather(pool, starts, sizes, parts.ravel())
+        starts, sizes = ends[:-1:2], ends[2::2] - ends[:-1:2]
+        flat, done = _gather(pool, starts, sizes, words.indices.to_numpy())
+        stops = done[np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)].astype(np.int64)
         return np.insert(flat, stops, end_id), np.diff(stops, prepend=0) + 1
 
 
+def _gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``at`` of the pool one after the other, and where each begins and the last ends."""
+    sizes = sizes[at]
+    done = np.zeros(len(at) + 1, np.int32)
+    np.cumsum(sizes, out=done[1:])
+    return pool[np.repeat(starts[at] - done[:-1], sizes) + np.arange(done[-1], dtype=np.int32)], done
+
+
 def _strings(values: pa.Array) -> list[str]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
