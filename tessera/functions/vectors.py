@@ -53,7 +53,7 @@ def _leading(v: Column | str, dim: int) -> Column:
 
 def no_null_elements(v: Column | str, dim: int) -> Column:
     if dim > MAX_UNROLLED_DIM:
-        return F.coalesce(F.forall(_leading(v, dim), lambda x: x.isNotNull()), F.lit(False))
+        return has_width(v, dim) & F.coalesce(F.forall(_leading(v, dim), lambda x: x.isNotNull()), F.lit(False))
     cond = F.lit(True)
     for x in elements(v, dim):
         cond = cond & x.isNotNull()
@@ -66,7 +66,9 @@ def all_finite(v: Column | str, dim: int) -> Column:
     Spark orders NaN above every number, so ``abs(x) < inf`` holds exactly for finite x.
     """
     if dim > MAX_UNROLLED_DIM:
-        return F.coalesce(F.forall(_leading(v, dim), lambda x: F.abs(x) < F.lit(INF)), F.lit(False))
+        return has_width(v, dim) & F.coalesce(
+            F.forall(_leading(v, dim), lambda x: F.abs(x) < F.lit(INF)), F.lit(False)
+        )
     cond = F.lit(True)
     for x in elements(v, dim):
         cond = cond & (F.abs(x) < F.lit(INF))

@@ -1,7 +1,7 @@
 """Command-line index job: a folder of text files in, sharded index text out.
 
-    spark-submit -m tessera.index_job <input> <output> [--shards N]
-    python -m tessera.index_job <input> <output> [--shards N]
+    spark-submit --py-files tessera.zip tessera/index_job.py <input> <output> [--shards N] [--recursive]
+    python -m tessera.index_job <input> <output> [--shards N] [--recursive]
 
 For every lower-cased word of the input files the output holds one line
 ``word<TAB>: df : (doc, tf) (doc, tf) ...`` with documents in UTF-16 order, split into N
@@ -21,14 +21,14 @@ from tessera.sinks.index_text import write_index_text
 from tessera.sources.text_files import read_text_files
 
 
-def index_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(word, df, line)`` for the text files under ``path``."""
-    corpus = read_text_files(spark, path)
+def index_of_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """``(word, df, line)`` for the text files in ``path``, with ``recursive`` also in subfolders."""
+    corpus = read_text_files(spark, path, recursive=recursive)
     return ix.index_lines(ix.posting_lists(ix.term_frequency(corpus)))
 
 
-def run(spark: SparkSession, input_path: str, output_path: str, shards: int = 1) -> None:
-    write_index_text(index_of_files(spark, input_path), output_path, shards)
+def run(spark: SparkSession, input_path: str, output_path: str, shards: int = 1, recursive: bool = False) -> None:
+    write_index_text(index_of_files(spark, input_path, recursive), output_path, shards)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,9 +36,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--shards", type=int, default=1)
+    parser.add_argument("--recursive", action="store_true", help="also read files in subfolders")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tessera-index").getOrCreate()
-    run(spark, args.input, args.output, args.shards)
+    run(spark, args.input, args.output, args.shards, args.recursive)
     return 0
 
 

@@ -49,7 +49,7 @@ def collect_centers(centers: DataFrame, dim: int, cid: str = "cid", center: str
     out = []
     for r in rows:
         c = list(r["c"])
-        if any(x is None or not math.isfinite(x) for x in c):
+        if len(c) < dim or any(x is None or not math.isfinite(x) for x in c):
             raise ValueError(f"centre {r['cid']} is shorter than {dim} or not finite")
         out.append((int(r["cid"]), c))
     return sorted(out)
@@ -343,7 +343,8 @@ def kmeans_plus_plus_seeds(points: DataFrame, k: int, dim: int, *, seed: int = 4
     try:
         chosen: list[Center] = []
         for i in range(k):
-            u = F.rand(seed + i)
+            # drawn by id, so that neither partitioning nor row order changes the result
+            u = (F.pmod(F.xxhash64(id_col, F.lit(seed + i)), F.lit(1 << 53)) + 0.5) / float(1 << 53)
             if not chosen:
                 key = u
             else:

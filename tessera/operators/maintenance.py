@@ -1,9 +1,8 @@
 """Keeping a stored index current: batch loads of new lines, file rewrites, and reading
 exported index text back.
 
-Stored tables live in a state folder; every step writes a new folder in one Spark job, so a
-step either lands whole or not at all, and a rerun after a stop picks up at the first step
-that has not landed.
+Stored tables live in a state folder; every step writes a new folder and then a record of its
+completion, so a rerun after a stop picks up at the first step that has no record.
 """
 
 from __future__ import annotations
@@ -26,17 +25,38 @@ def _read_or_none(reader, path: str) -> DataFrame | None:
         return None
 
 
+class CompletedSteps:
+    """Which steps of a job have landed, one record each, written after the step's data.
+
+    A step without a record is done again and overwrites whatever a stopped run left of it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def of(self, kind: str) -> list[str]:
+        records = self.spark.read.schema("kind string, key string").option("recursiveFileLookup", "true")
+        found = _read_or_none(records, self.folder)
+        return [] if found is None else sorted(r.key for r in found.filter(F.col("kind") == kind).distinct().collect())
+
+    def add(self, kind: str, key: str) -> None:
+        record = self.spark.createDataFrame([(kind, key)], "kind string, key string").coalesce(1)
+        record.write.mode("overwrite").parquet(f"{self.folder}/{kind}={key}")
+
+
+STORED = "line_id bigint, word string, doc string, tf bigint"
+
+
 class IncrementalIndex:
     """An index maintained from batches of newly loaded lines.
 
-    Each batch is one folder ``<state>/batches/batch=<key>`` holding, written by a single job,
-    the ``line_id`` of every line it indexed and the postings delta ``(word, doc, tf)`` of
-    those lines, so ids and postings land together or not at all (the job commit makes the
-    folder's data visible). Lines already indexed by an earlier batch are dropped with an
-    anti-join against the recorded ids, so a redelivery counts once, and a batch whose folder
-    holds data is never applied again. Keys must sort in the order batches are applied, as
-    ISO dates do. Every ``compact_every`` batches the newest base and the later batches are
-    merged by ``(word, doc)`` (ids by ``line_id``) into a new base
+    Each batch is one folder ``<state>/batches/batch=<key>`` with the ``line_id`` of every line
+    it indexed and the postings delta ``(word, doc, tf)`` of those lines. A record in
+    ``<state>/done`` is written once the folder is complete; a batch with a record is never
+    applied again, one without is redone. Lines already indexed by an earlier batch are dropped
+    with an anti-join against the recorded ids, so a redelivery counts once. Keys must sort in
+    the order batches are applied, as ISO dates do. Every ``compact_every`` batches the newest
+    base and the later batches are merged by ``(word, doc)`` (ids by ``line_id``) into a new base
     ``<state>/bases/upto=<key>``, so each step reads one base and a bounded number of batches.
     """
 
@@ -45,17 +65,9 @@ class IncrementalIndex:
         self.state = state_dir.rstrip("/")
         self.visible = broadcast_if_small(cs.visible_files(files))
         self.compact_every = compact_every
-        self.batches = self._keys("batches", "batch")
-        self.bases = self._keys("bases", "upto")
-
-    def _keys(self, folder: str, column: str) -> list[str]:
-        found = _read_or_none(
-            self.spark.read.option("basePath", f"{self.state}/{folder}")
-            .option("mergeSchema", "false")
-            .schema(f"line_id bigint, word string, doc string, tf bigint, {column} string"),
-            f"{self.state}/{folder}",
-        )
-        return [] if found is None else sorted(r[0] for r in found.select(column).distinct().collect())
+        self.done = CompletedSteps(spark, f"{self.state}/done")
+        self.batches = self.done.of("batch")
+        self.bases = self.done.of("base")
 
     def applied(self) -> list[str]:
         return list(self.batches)
@@ -68,7 +80,7 @@ class IncrementalIndex:
             for k in self.batches
             if (base is None or k > base) and (upto is None or k <= upto)
         ]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.schema(STORED).parquet(*paths) if paths else None
 
     def apply(self, key: str, lines: DataFrame) -> bool:
         """Index the lines of one batch; returns False when the batch was applied before."""
@@ -84,6 +96,7 @@ class IncrementalIndex:
         ids = counted.select("line_id", *_null_posting())
         delta = ix.term_frequency(counted).select(F.lit(None).cast("bigint").alias("line_id"), "word", "doc", "tf")
         ids.unionByName(delta).write.mode("overwrite").parquet(f"{self.state}/batches/batch={key}")
+        self.done.add("batch", key)
         self.batches.append(key)
         base = self.bases[-1] if self.bases else None
         since_base = sum(1 for k in self.batches if base is None or k > base)
@@ -102,6 +115,7 @@ class IncrementalIndex:
         ids.select("line_id", *_null_posting()).unionByName(merged).write.mode("overwrite").parquet(
             f"{self.state}/bases/upto={upto}"
         )
+        self.done.add("base", upto)
         self.bases.append(upto)
 
     def postings(self) -> DataFrame:
@@ -119,8 +133,11 @@ def _null_posting() -> list:
 
 
 def file_generations(files: DataFrame) -> DataFrame:
-    """Listing rows with ``gen``: the place of each version of a path in ``listed_at`` order."""
-    order = Window.partitionBy("path").orderBy("listed_at", "version")
+    """Listing rows with ``gen``: the place of each version of a path, lowest version first.
+
+    A lower version that is listed late never replaces a higher one.
+    """
+    order = Window.partitionBy("path").orderBy("version")
     return cs.document_names(files).withColumn("gen", F.row_number().over(order))
 
 
@@ -131,8 +148,10 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
     non-hidden versions and subtracts those of the versions they replace, merges the change
     into the stored table by ``(word, doc)``, and deletes postings whose count reaches zero.
     Each generation's table is written to ``<state>/gen=<g>``; a rerun skips generations
-    already written.
+    recorded as complete and writes the others anew.
     """
+    done = CompletedSteps(spark, f"{state_dir.rstrip('/')}/done")
+    complete = set(done.of("generation"))
     gens = file_generations(files).persist()
     try:
         n_gen = gens.agg(F.max("gen")).first()[0] or 0
@@ -140,9 +159,8 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
         store = spark.createDataFrame([], "word string, doc string, tf bigint")
         for g in range(1, n_gen + 1):
             path = f"{state_dir.rstrip('/')}/gen={g}"
-            written = _read_or_none(spark, path)
-            if written is not None:
-                store = written
+            if str(g) in complete:
+                store = spark.read.schema(store.schema).parquet(path)
                 continue
             new_v = gens.filter((F.col("gen") == g) & ~F.col("hidden")).select("file_id", "doc", "path")
             old_v = (
@@ -159,8 +177,9 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
                 .agg(F.sum("tf").cast("bigint").alias("tf"))
                 .filter(F.col("tf") != 0)
             )
-            merged.write.parquet(path)
-            store = spark.read.parquet(path)
+            merged.write.mode("overwrite").parquet(path)
+            done.add("generation", str(g))
+            store = spark.read.schema(store.schema).parquet(path)
         return store
     finally:
         gens.unpersist()

@@ -104,8 +104,9 @@ def center_separation(spark: SparkSession, tables_dir: str, dim: int = DIM) -> D
     return d.filter(F.col("cid_a") < F.col("cid")).select("cid_a", F.col("cid").alias("cid_b"), "dist2")
 
 
-def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _run(spark, _usable(spark, tables_dir), _seeds(spark, tables_dir))
+def kmeans(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """k-means from the seed centres; the same ``state_dir`` again resumes from its last round."""
+    run = _run(spark, _usable(spark, tables_dir), _seeds(spark, tables_dir), state_dir=state_dir)
     return _final_centers(spark, run, with_rounds=True)
 
 
@@ -169,7 +170,7 @@ def kmeans_from_text(spark: SparkSession, tables_dir: str, dim: int = DIM, outpu
     work = output or new_work_dir(spark, "kmeans-from-text")
     parsed.withColumn("why", reason).filter(F.col("why").isNotNull()).select(
         "line_id", "line", "field", F.col("why").alias("reason")
-    ).write.parquet(f"{work}/quarantine")
+    ).write.mode("overwrite").parquet(f"{work}/quarantine")
     vectors = parsed.filter(F.col("reason").isNull() & finite).select(F.col("line_id").alias("point_id"), "v")
     run = _run(spark, vectors, _seeds(spark, tables_dir, dim), dim=dim, state_dir=f"{work}/state")
     centers = _final_centers(spark, run, with_rounds=False)
@@ -185,13 +186,13 @@ def export_centers(spark: SparkSession, tables_dir: str, output: str | None = No
 
 
 def sampled_kmeans(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Fit centres on a Bernoulli sample of the usable points, then size clusters on all.
+    """Fit centres on a sample of the usable points, drawn by a hash of their id, then size clusters on all.
 
     Columns: cid, n_sample (sample points in the last round), n (all usable points nearest
     to the fitted centre), center, rounds.
     """
     points = _usable(spark, tables_dir)
-    sample = points.sample(fraction=fraction, seed=seed)
+    sample = points.filter(F.pmod(F.xxhash64("point_id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
     run = _run(spark, sample, _seeds(spark, tables_dir))
     fitted = _final_centers(spark, run, with_rounds=True).withColumnRenamed("n", "n_sample")
     full = cl.assign_nearest(points, run.centers[None], DIM).groupBy("cid").agg(F.count(F.lit(1)).alias("n"))

@@ -106,7 +106,7 @@ def index_input_report(spark: SparkSession, tables_dir: str, quarantine: str | N
     flagged = tagged.select("line_id", F.explode(F.array_compact(kinds)).alias("kind"))
     quarantine = quarantine or new_work_dir(spark, "index-input-quarantine")
     flagged.write.partitionBy("kind").parquet(quarantine)
-    line_counts = spark.read.parquet(quarantine).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    line_counts = spark.read.schema("line_id bigint, kind string").parquet(quarantine).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     with_lines = lines.select("file_id").distinct()
     empty = (
         names.filter(F.col("current") & ~F.col("hidden"))

@@ -1,9 +1,8 @@
 """Streaming jobs over a folder of tables: the table file is read as a stream to its end.
 
-Each function takes ``(spark, tables_dir)``, runs its stream with a fresh checkpoint under the
-work root until all available input is processed, and returns the folded result. Calling the
-underlying :mod:`tessera.streaming.jobs` function again with the same work folder resumes
-from the checkpoint.
+Each function takes ``(spark, tables_dir)``, runs its stream until all available input is
+processed, and returns the folded result. Checkpoint and output lie in ``work``, by default a
+fresh folder under the work root; calling again with the same folder resumes the stream.
 """
 
 from __future__ import annotations
@@ -21,43 +20,43 @@ from tessera.streaming.runner import table_stream
 DIM = 8
 
 
-def streaming_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-postings")
+def streaming_postings(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-postings")
     jobs.postings_stream(table_stream(spark, tables_dir, "corpus_lines"), read_table(spark, tables_dir, "corpus_files"), work)
     return jobs.read_postings(spark, work)
 
 
-def streaming_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-daily")
+def streaming_daily_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-daily")
     jobs.daily_counts_stream(
         table_stream(spark, tables_dir, "corpus_lines"), read_table(spark, tables_dir, "corpus_files"), work
     )
     return jobs.read_daily_counts(spark, work)
 
 
-def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-hourly")
+def watermarked_hourly_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-hourly")
     jobs.hourly_counts_stream(table_stream(spark, tables_dir, "corpus_lines"), work)
     return jobs.read_hourly_counts(spark, work)
 
 
-def streaming_term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_term_lookup(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Lookups against an index built once and written to the work folder for every batch."""
-    work = new_work_dir(spark, "stream-lookup")
-    ix.collection_frequency(corpus_postings(spark, tables_dir)).write.parquet(f"{work}/index")
+    work = work or new_work_dir(spark, "stream-lookup")
+    ix.collection_frequency(corpus_postings(spark, tables_dir)).write.mode("overwrite").parquet(f"{work}/index")
     stats = spark.read.parquet(f"{work}/index")
     jobs.term_lookup_stream(table_stream(spark, tables_dir, "term_queries"), stats, work)
     return jobs.read_term_lookups(spark, work)
 
 
-def streaming_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-centroids")
+def streaming_centroids(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-centroids")
     jobs.centroid_stream(table_stream(spark, tables_dir, "points"), DIM, work)
     return jobs.read_centroids(spark, work, DIM)
 
 
-def streaming_nearest_center(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-nearest")
+def streaming_nearest_center(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-nearest")
     centers = cl.collect_centers(read_table(spark, tables_dir, "seed_centers"), DIM)
     jobs.nearest_center_stream(table_stream(spark, tables_dir, "points"), centers, DIM, work)
     return jobs.read_assignments(spark, work)

@@ -18,7 +18,7 @@ from tessera.functions import vectors as vx
 JAVA_DOUBLE_PATTERN = (
     r"^[+-]?(NaN|Infinity|"
     r"(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+    r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
 )
 
 # Reasons a point cannot be used as is, in the order they are checked.
@@ -61,7 +61,7 @@ def vector_fields(line: str = "line") -> F.Column:
     empty line is one empty field, and a line of only spaces has no fields.
     """
     c = F.col(line)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.regexp_replace(c, r" +\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -17,14 +17,14 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int = 1) -> DataFrame:
-    """Stream the parquet files named ``<name>*.parquet`` in ``tables_dir`` as they appear."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+    """Stream the table ``<name>.parquet`` of ``tables_dir``: the files of a folder as they
+    appear, or a single file, which a stream can only find by its exact name."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    if [f.rsplit("/", 1)[-1] for f in table.inputFiles()] == [f"{name}.parquet"]:
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return stream.parquet(path)
 
 
 def batch_output(path: str) -> BatchWriter:

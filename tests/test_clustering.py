@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from tessera.operators import clustering as cl
 from tessera.plans import cluster_jobs
@@ -95,3 +96,20 @@ def test_kmeans_plus_plus_picks_distinct_points(spark):
     assert len(seeds) == 3
     assert len({tuple(v) for _, v in seeds}) == 3
     assert all(list(v) in [p for _, p in POINTS] for _, v in seeds)
+
+
+def test_short_centres_are_rejected_at_every_width(spark):
+    for dim in (8, 64):
+        centres = spark.createDataFrame([(0, [1.0] * dim), (1, [1.0] * (dim - 1))], "cid long, center array<double>")
+        with pytest.raises(ValueError):
+            cl.collect_centers(centres, dim)
+
+
+def test_seed_fixes_sampled_jobs_at_any_partitioning(spark, sf0001):
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("4", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append(sorted((r.cid, r.n_sample, r.n) for r in cluster_jobs.sampled_kmeans(spark, sf0001).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.operators.maintenance import IncrementalIndex, parse_index_text
-from tessera.plans import indexing, maintenance_jobs
+from tessera.operators.maintenance import IncrementalIndex, parse_index_text, refresh_by_file_version
+from tessera.plans import corpus_analysis, indexing, maintenance_jobs
 
 
 def _rows(df):
@@ -58,3 +58,42 @@ def test_parse_rejects_bad_lines(spark):
     assert got["dog"][0] == "df_mismatch"
     assert got["eel"][0] == "bad_tf"
     assert got["no header"][0] == "bad_header"
+
+
+def _files(spark):
+    return spark.createDataFrame(
+        [(1, "a/d1.txt", 1), (2, "b/d2.txt", 1)], "file_id long, path string, version int"
+    ).withColumn("listed_at", F.current_timestamp())
+
+
+def test_empty_batch_and_unrecorded_batch_are_redone(spark, scratch):
+    lines = spark.createDataFrame([(10, 1, "x y"), (11, 2, "y")], "line_id long, file_id long, line string")
+    state = os.path.join(scratch, "state")
+    idx = IncrementalIndex(spark, state, _files(spark))
+    assert idx.apply("b1", lines.filter("line_id = 10"))
+    assert idx.apply("b2", lines.filter("line_id = 10"))  # nothing new
+    assert IncrementalIndex(spark, state, _files(spark)).applied() == ["b1", "b2"]
+    # a stopped run left part of a batch and no record of its completion
+    lines.filter("false").selectExpr("line_id", "line word", "line doc", "line_id tf").write.parquet(f"{state}/batches/batch=b3")
+    idx = IncrementalIndex(spark, state, _files(spark))
+    assert idx.apply("b3", lines)
+    assert _rows(idx.postings()) == [("x", "d1.txt", 1), ("y", "d1.txt", 1), ("y", "d2.txt", 1)]
+
+
+def test_lower_version_listed_late_does_not_win(spark, scratch):
+    files = spark.createDataFrame(
+        [(1, "d.txt", 2, "2026-01-01 00:00:00"), (2, "d.txt", 1, "2026-01-02 00:00:00")],
+        "file_id long, path string, version int, listed_at string",
+    ).withColumn("listed_at", F.col("listed_at").cast("timestamp"))
+    lines = spark.createDataFrame([(10, 1, "new"), (11, 2, "old")], "line_id long, file_id long, line string")
+    state = os.path.join(scratch, "state")
+    for _ in range(2):
+        assert _rows(refresh_by_file_version(spark, lines, files, state)) == [("new", "d.txt", 1)]
+
+
+def test_input_report_of_a_clean_corpus(spark, scratch):
+    _files(spark).write.parquet(f"{scratch}/corpus_files.parquet")
+    lines = spark.createDataFrame([(10, 1, "x"), (11, 2, "y")], "line_id long, file_id long, line string")
+    lines.write.parquet(f"{scratch}/corpus_lines.parquet")
+    report = corpus_analysis.index_input_report(spark, scratch, f"{scratch}/quarantine").collect()
+    assert len(report) == 6 and {r.n for r in report} == {0}

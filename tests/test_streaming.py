@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
-from tessera.plans import indexing, vector_jobs
+from tessera.plans import indexing, stream_jobs, vector_jobs
 from tessera.sources.corpus import read_table
 from tessera.streaming import jobs
 from tessera.streaming.runner import table_stream
@@ -23,7 +23,7 @@ def _stage(spark, src_dir, name, dest, parts, order, *, visible=None):
         part = with_slice.filter(F.col("_slice") == i).drop("_slice")
         part.coalesce(1).write.parquet(os.path.join(dest, f"tmp-{i}"))
         (f,) = [x for x in os.listdir(os.path.join(dest, f"tmp-{i}")) if x.endswith(".parquet")]
-        target = dest if visible is None or i <= visible else os.path.join(dest, "later")
+        target = os.path.join(dest, f"{name}.parquet" if visible is None or i <= visible else "later")
         os.makedirs(target, exist_ok=True)
         os.link(os.path.join(dest, f"tmp-{i}", f), os.path.join(target, f"{name}-{i:03d}.parquet"))
 
@@ -35,14 +35,12 @@ def _rows(df):
 def test_postings_stream_with_restart_equals_batch(spark, sf001, scratch):
     staged = os.path.join(scratch, "in")
     os.makedirs(staged)
-    # the first file also names the schema the stream reader takes
     _stage(spark, sf001, "corpus_lines", staged, 3, "read_at", visible=2)
-    os.link(os.path.join(staged, "corpus_lines-001.parquet"), os.path.join(staged, "corpus_lines.parquet"))
     files = read_table(spark, sf001, "corpus_files")
     work = os.path.join(scratch, "work")
     jobs.postings_stream(table_stream(spark, staged, "corpus_lines"), files, work)
     # the stream stops; a new file arrives; the restarted stream takes only the new file
-    os.link(os.path.join(staged, "later", "corpus_lines-003.parquet"), os.path.join(staged, "corpus_lines-003.parquet"))
+    os.link(os.path.join(staged, "later", "corpus_lines-003.parquet"), os.path.join(staged, "corpus_lines.parquet", "003.parquet"))
     jobs.postings_stream(table_stream(spark, staged, "corpus_lines"), files, work)
     got = jobs.read_postings(spark, work)
     assert _rows(got) == _rows(indexing.term_frequency(spark, sf001))
@@ -52,7 +50,6 @@ def test_centroid_stream_counts_each_point_once(spark, sf001, scratch):
     staged = os.path.join(scratch, "in")
     os.makedirs(staged)
     _stage(spark, sf001, "points", staged, 4, "received_at")
-    os.link(os.path.join(staged, "points-001.parquet"), os.path.join(staged, "points.parquet"))
     work = os.path.join(scratch, "work")
     jobs.centroid_stream(table_stream(spark, staged, "points"), 8, work)
     got = {r.dataset: (r.n, r.center) for r in jobs.read_centroids(spark, work, 8).collect()}
@@ -67,7 +64,6 @@ def test_nearest_stream_emits_each_point_once(spark, sf001, scratch):
     staged = os.path.join(scratch, "in")
     os.makedirs(staged)
     _stage(spark, sf001, "points", staged, 3, "received_at")
-    os.link(os.path.join(staged, "points-001.parquet"), os.path.join(staged, "points.parquet"))
     work = os.path.join(scratch, "work")
     centers = cl.collect_centers(read_table(spark, sf001, "seed_centers"), 8)
     jobs.nearest_center_stream(table_stream(spark, staged, "points"), centers, 8, work)
@@ -75,3 +71,10 @@ def test_nearest_stream_emits_each_point_once(spark, sf001, scratch):
     assert got.count() == got.select("point_id").distinct().count()
     want = vector_jobs.vector_validation(spark, sf001)
     assert got.join(want.filter(F.col("reason") != "long_vector"), "point_id").count() == 0
+
+
+def test_resumed_job_keeps_its_result(spark, sf0001, scratch):
+    work = os.path.join(scratch, "work")
+    first = _rows(stream_jobs.streaming_centroids(spark, sf0001, work).select("dataset", "n").fillna(""))
+    again = _rows(stream_jobs.streaming_centroids(spark, sf0001, work).select("dataset", "n").fillna(""))
+    assert first and first == again

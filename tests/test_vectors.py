@@ -116,3 +116,9 @@ def test_vector_export_refuses_an_existing_folder(spark, sf0001, scratch):
     vector_jobs.write_vectors(spark, sf0001, output=out)
     with pytest.raises(Exception):
         vector_jobs.write_vectors(spark, sf0001, output=out)
+
+
+def test_fields_ending_in_a_line_terminator_are_rejected(spark):
+    lines = spark.createDataFrame([("1 2\r",), ("1 2\u0085",), ("1 2\u2028",), ("1 2 ",)], "line string")
+    reasons = [r.reason for r in vs.parse_vector_lines(lines, 2).collect()]
+    assert reasons == ["bad_number"] * 3 + [None]
