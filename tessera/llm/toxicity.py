@@ -126,7 +126,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return base
     place = {w: i for i, w in enumerate(telling)}
     known = F.array_intersect("words", F.array(*[F.lit(w) for w in telling]))
-    rows = texts.select("toxic", F.array_sort(known).alias("words")).orderBy("toxic", "words").collect()
+    rows = sorted(texts.select("toxic", F.array_sort(known).alias("words")).collect())  # one order for every run
     x = np.zeros((len(rows), len(telling)), np.float32)
     for i, row in enumerate(rows):
         x[i, [place[w] for w in row.words]] = 1
