@@ -76,57 +76,48 @@ def with_shard(df: DataFrame, n: int, word: str = "word") -> DataFrame:
     return df.withColumn("shard", java_string_hash_shard(word, n))
 
 
-def global_rank(df: DataFrame, order: list, name: str, *, partitions: int | None = None) -> DataFrame:
-    """Adds a 1-based rank over the whole table in ``order`` (unique keys) without one task.
+def sorted_postings(postings: DataFrame) -> DataFrame:
+    """Postings in index order with ``word_rank`` (place of the word) and ``pos`` (place of
+    the document within the word), both 1-based and in UTF-16 order.
 
-    The rows are range partitioned and sorted, written out once with ``checkpoint`` so that
-    the partition boundaries stay fixed, and the rank is each partition's offset (from the
-    per-partition counts, one small row per partition) plus the row's place in it.
+    The postings are range partitioned and sorted once, so a word held by most documents lies
+    in several partitions. Places are counted inside each partition and shifted by what the
+    partitions before it hold, known from one small row per partition. ``checkpoint`` keeps
+    the partition boundaries fixed.
     """
-    spark = df.sparkSession
+    spark = postings.sparkSession
     work_root(spark)  # makes sure the session has a checkpoint folder
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["_word", "_doc"]
     part = (
-        df.repartitionByRange(n, *order)
+        postings.select("word", "doc", "tf", utf16_key("word").alias("_word"), utf16_key("doc").alias("_doc"))
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    counts = sorted((r["_part"], r["c"]) for r in part.groupBy("_part").agg(F.count(F.lit(1)).alias("c")).collect())
-    offsets, running = [], 0
-    for p, c in counts:
-        offsets.append((p, running))
-        running += c
-    off_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
-    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return (
-        part.join(F.broadcast(off_df), "_part")
-        .withColumn(name, (F.col("_offset") + within).cast("bigint"))
-        .drop("_part", "_offset")
+    counts = part.groupBy("_part", "_word").agg(F.count(F.lit(1)).alias("n"))
+    summary = counts.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("n_words"),
+        F.min("_word").alias("first"),
+        F.max("_word").alias("last"),
+        F.max_by("n", "_word").alias("n_last"),
     )
-
-
-def sorted_postings(postings: DataFrame) -> DataFrame:
-    """Postings in index order with ``word_rank`` (place of the word) and ``pos`` (place of
-    the document within the word), both 1-based and in UTF-16 order.
-
-    Both ranks come from global ranks, so a word held by most documents is spread over many
-    range partitions instead of one window partition.
-    """
-    wk, dk = utf16_key("word"), utf16_key("doc")
-    words = postings.select("word").distinct().withColumn("_wk", wk)
-    ranked_words = global_rank(words, ["_wk"], "word_rank").drop("_wk")
-    keyed = postings.withColumn("_wk", wk).withColumn("_dk", dk)
-    ranked = global_rank(keyed, ["_wk", "_dk"], "_grank").drop("_wk", "_dk")
-    first = ranked.groupBy("word").agg(F.min("_grank").alias("_first"))
-    return (
-        ranked.join(first, "word")
-        .join(ranked_words, "word")
-        .select(
-            "word",
-            "doc",
-            "tf",
-            "word_rank",
-            (F.col("_grank") - F.col("_first") + 1).cast("int").alias("pos"),
-        )
+    shifts, words, last, n_last = [], 0, None, 0
+    for p in sorted(summary.collect(), key=lambda p: p["_part"]):
+        goes_on = p["first"] == last  # the word began in an earlier partition
+        held = n_last if goes_on else 0
+        words -= goes_on
+        shifts.append((p["_part"], words, p["first"], held))
+        words += p["n_words"]
+        last, n_last = p["last"], p["n_last"] + (held if p["n_words"] == 1 else 0)
+    shift = spark.createDataFrame(shifts, "_part int, _words bigint, _first binary, _held bigint")
+    word_place = F.dense_rank().over(Window.partitionBy("_part").orderBy("_word"))
+    doc_place = F.row_number().over(Window.partitionBy("_part", "_word").orderBy("_doc"))
+    held = F.when(F.col("_word") == F.col("_first"), F.col("_held")).otherwise(0)
+    return part.join(F.broadcast(shift), "_part").select(
+        "word",
+        "doc",
+        "tf",
+        (F.col("_words") + word_place).cast("bigint").alias("word_rank"),
+        (held + doc_place).cast("int").alias("pos"),
     )

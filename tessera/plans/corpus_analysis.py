@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import corpus_stats as st
 from tessera.operators import index as ix
 from tessera.operators import search, sketches
-from tessera.plans.indexing import corpus_postings, index
+from tessera.plans.indexing import corpus_postings
 from tessera.runtime import broadcast_if_small, new_work_dir
 from tessera.sources import corpus as cs
 
@@ -53,10 +53,14 @@ def daily_vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_balance(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
     """Words, postings and text bytes per shard for ``n`` shards, empty shards included."""
-    sized = ix.with_shard(index(spark, tables_dir), n).groupBy("shard").agg(
-        F.count(F.lit(1)).alias("n_words"),
-        F.sum("df").cast("bigint").alias("n_postings"),
-        F.sum(F.octet_length("line") + 1).cast("bigint").alias("n_bytes"),
+    # A line is "word\t: df :" and a line feed around one " (doc, tf)" for each posting.
+    entry = F.octet_length("doc") + F.length(F.col("tf").cast("string")) + 5
+    words = corpus_postings(spark, tables_dir).groupBy("word").agg(
+        F.count(F.lit(1)).alias("df"), F.sum(entry).alias("entries")
+    )
+    line = F.octet_length("word") + F.length(F.col("df").cast("string")) + F.col("entries") + 6
+    sized = ix.with_shard(words, n).groupBy("shard").agg(
+        F.count(F.lit(1)).alias("n_words"), F.sum("df").alias("n_postings"), F.sum(line).alias("n_bytes")
     )
     shards = spark.range(n).select(F.col("id").cast("int").alias("shard"))
     return shards.join(sized, "shard", "left").select(

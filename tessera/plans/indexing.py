@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import index as ix
 from tessera.runtime import new_work_dir
-from tessera.sinks.index_text import read_index_text, write_index_text
+from tessera.sinks.index_text import write_index_text
 from tessera.sources import corpus as cs
 
 
@@ -82,29 +82,32 @@ def index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, tables_dir: str, output: str | None = None, n: int = 1) -> DataFrame:
-    """Whole job: corpus tables in, index text out, read back as ``(word, df, line)``.
+    """Whole job: corpus tables in, index text out, and its rows ``(word, df, line)``.
 
     Writes to ``output`` (a fresh folder under the work root when not given); an existing
     output folder is an error.
     """
-    output = output or new_work_dir(spark, "inverted-index")
-    write_index_text(index(spark, tables_dir), output, n)
-    return parse_line_head(read_index_text(spark, output))
+    return export_index(index(spark, tables_dir), output or new_work_dir(spark, "inverted-index"), n)
 
 
-def parse_line_head(text: DataFrame) -> DataFrame:
-    """``(word, df, line)`` from index lines: the word ends at the first tab."""
-    line = F.col("line")
-    word = F.substring_index(line, "\t", 1)
-    df = F.regexp_extract(line, r"^[^\t]*\t: ([0-9]+) :", 1).cast("bigint")
-    return text.select(word.alias("word"), df.alias("df"), line)
+def export_index(built: DataFrame, output: str, n: int) -> DataFrame:
+    """Write ``(word, df, line)`` rows as index text and return them from a saved copy.
+
+    The copy keeps the index from being built a second time to sort it, and keeps a leading
+    U+FEFF, which text readers take for a byte order mark.
+    """
+    spark = built.sparkSession
+    table = new_work_dir(spark, "index-table")
+    built.write.parquet(table)
+    saved = spark.read.schema(built.schema).parquet(table)
+    write_index_text(saved, output, n)
+    return saved
 
 
 def write_index(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
-    """Export the index in ``n`` shards and read it back as ``(shard, line)``."""
-    output = output or new_work_dir(spark, "index-shards")
-    write_index_text(index(spark, tables_dir), output, n)
-    return read_index_text(spark, output)
+    """Export the index in ``n`` shards and return the written ``(shard, line)``."""
+    saved = export_index(index(spark, tables_dir), output or new_work_dir(spark, "index-shards"), n)
+    return ix.with_shard(saved, n).select("shard", "line")
 
 
 def table_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from tessera.operators import index as ix
+from tessera.plans import indexing
 from tessera.index_job import index_of_files, run
 from tessera.sources.text_files import read_text_files
 
@@ -94,3 +96,20 @@ def test_sharded_output_each_shard_sorted(spark, scratch):
         ["a", "the", "dog", "international", "polygenelubricants", "\U0001f600", "zz", "～"]
     )
     assert "the" in words["shard=0"] and "dog" in words["shard=2"]
+
+
+def test_index_keeps_a_leading_byte_order_mark_and_spans_partitions(spark, scratch):
+    mark = "\ufeff"
+    built = spark.createDataFrame([(mark + "a", 1, f"{mark}a\t: 1 : (d.txt, 1)")], "word string, df long, line string")
+    kept = indexing.export_index(built, os.path.join(scratch, "text"), 1).collect()
+    assert [tuple(r) for r in kept] == [(mark + "a", 1, f"{mark}a\t: 1 : (d.txt, 1)")]
+
+
+def test_places_of_a_word_that_fills_several_partitions(spark):
+    docs = [f"d{i:03}" for i in range(200)]
+    rows = [("a", "d000", 1)] + [("b", d, 2) for d in docs] + [("c", "d000", 1), ("c", "d001", 1)]
+    got = ix.sorted_postings(spark.createDataFrame(rows, "word string, doc string, tf long"))
+    places = sorted((r.word_rank, r.pos, r.word, r.doc) for r in got.collect())
+    want = [(1, 1, "a", "d000")] + [(2, i + 1, "b", d) for i, d in enumerate(docs)]
+    assert places == want + [(3, 1, "c", "d000"), (3, 2, "c", "d001")]
+    assert ix.sorted_postings(spark.createDataFrame([], "word string, doc string, tf long")).collect() == []
