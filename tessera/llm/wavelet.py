@@ -8,6 +8,8 @@ plane, and all of them work on whole arrays of positions.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class BitPlane:
@@ -53,7 +55,9 @@ class WaveletMatrix:
         for level in range(levels - 1, -1, -1):
             ones = (symbols & symbols.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            symbols = np.concatenate([symbols[~ones], symbols[ones]])
+            mask = pa.Array.from_buffers(pa.bool_(), len(ones), [None, pa.py_buffer(planes[-1])])
+            held = pa.array(symbols)  # Arrow filters by packed bits faster than NumPy by bytes
+            symbols = np.concatenate([held.filter(m).to_numpy() for m in (pc.invert(mask), mask)])
         return cls(len(symbols), planes)
 
     def decode(self) -> np.ndarray:
