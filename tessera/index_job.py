@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import index as ix
-from tessera.sinks.index_text import write_index_text
+from tessera.plans.indexing import export_index
 from tessera.sources.text_files import read_text_files
 
 
@@ -27,8 +27,9 @@ def index_of_files(spark: SparkSession, path: str, recursive: bool = False) -> D
     return ix.index_lines(ix.posting_lists(ix.term_frequency(corpus)))
 
 
-def run(spark: SparkSession, input_path: str, output_path: str, shards: int = 1, recursive: bool = False) -> None:
-    write_index_text(index_of_files(spark, input_path, recursive), output_path, shards)
+def run(spark: SparkSession, input_path: str, output_path: str, shards: int = 1, recursive: bool = False) -> DataFrame:
+    """Write the index of the files and return its rows ``(word, df, line)``."""
+    return export_index(index_of_files(spark, input_path, recursive), output_path, shards)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -114,6 +114,14 @@ def assign_nearest(points: DataFrame, centers: Sequence[Center], dim: int, *, v:
     return points.join(best, id_col).select("*", "_a.cid", "_a.dist2").drop("_a")
 
 
+def assign_nearest_in_group(
+    points: DataFrame, centers: dict[Hashable, Sequence[Center]], dim: int, group: str, *, v: str = "v"
+) -> DataFrame:
+    """Adds ``cid`` and ``dist2`` of the nearest of the centres of each point's own group."""
+    a = _group_expr(group, centers, dim, v)
+    return points.withColumn("_a", a).select("*", "_a.cid", "_a.dist2").drop("_a")
+
+
 def distances_to_centers(points: DataFrame, centers: Sequence[Center], dim: int, *, v: str = "v") -> DataFrame:
     """One row per point and centre: the point's columns without ``v``, ``cid`` and ``dist2``."""
     keep = [c for c in points.columns if c != v]
@@ -202,6 +210,7 @@ def kmeans(
     group: str | None = None,
     state_dir: str | None = None,
     track_changes: bool = False,
+    persist: bool = True,
     v: str = "v",
 ) -> KMeansRun:
     """Lloyd's k-means from given seeds, independently per ``group`` value when given.
@@ -211,7 +220,8 @@ def kmeans(
     group stops after ``max_iter`` rounds or after a round where no centre moved more than
     ``tol`` in squared distance. ``points`` must hold finite ``dim``-wide vectors in ``v``.
     With ``state_dir``, each round's centres are written there and a rerun resumes from them.
-    With ``track_changes``, each round also counts points whose centre changed.
+    With ``track_changes``, each round also counts points whose centre changed. ``persist`` keeps
+    the points between rounds; leave it out for points that come cheaply from kept ones.
     """
     vx.check_dim(dim)
     spark = points.sparkSession
@@ -252,7 +262,7 @@ def kmeans(
     elif state_dir:
         _save_round(spark, state_dir, 0, centers, counts, None, 0.0, 0.0, 0, done)
 
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK) if persist else points
     try:
         start_round = max(rounds.values()) if rounds else 0
         for r in range(start_round + 1, max_iter + 1):
@@ -316,7 +326,8 @@ def kmeans(
                     spark, state_dir, r, {g: centers[g] for g in active}, counts, None, cost_all, shift_all, changed_all, done
                 )
     finally:
-        cached.unpersist()
+        if persist:
+            cached.unpersist()
     return KMeansRun(centers, counts, rounds, previous, history, state_dir)
 
 

@@ -76,6 +76,17 @@ def with_shard(df: DataFrame, n: int, word: str = "word") -> DataFrame:
     return df.withColumn("shard", java_string_hash_shard(word, n))
 
 
+def word_share_vectors(postings: DataFrame, dim: int) -> DataFrame:
+    """``(doc, n_tokens, v)``: coordinate i is the share of a document's tokens whose word has shard i."""
+    shares = with_shard(postings, dim).groupBy("doc", "shard").agg(F.sum("tf").alias("c"))
+    docs = shares.groupBy("doc").agg(
+        F.sum("c").cast("bigint").alias("n_tokens"),
+        F.map_from_entries(F.collect_list(F.struct("shard", "c"))).alias("counts"),
+    )
+    share = lambda i: F.coalesce(F.try_element_at("counts", i), F.lit(0)) / F.col("n_tokens")
+    return docs.select("doc", "n_tokens", F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), share).alias("v"))
+
+
 def sorted_postings(postings: DataFrame) -> DataFrame:
     """Postings in index order with ``word_rank`` (place of the word) and ``pos`` (place of
     the document within the word), both 1-based and in UTF-16 order.

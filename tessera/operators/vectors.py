@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
@@ -72,3 +72,24 @@ def group_spread(df: DataFrame, keys: Sequence[str], v: str, dim: int) -> DataFr
     return d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg("_d2").alias("mean_dist2"), F.max("_d2").alias("max_dist2")
     )
+
+
+def running_drift(sums: DataFrame, keys: Sequence[str], order: str, dim: int) -> DataFrame:
+    """Running totals of each group's sums ``(keys, order, n, s)``, and how far each one lies off.
+
+    Adds ``n_total`` and ``total``, the count and vector sum up to and including the row, and
+    ``shift``, the squared distance from the row's mean to the mean of all earlier rows of its
+    group (null on the first).
+    """
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.withColumn("_n", F.sum("n").over(earlier)).withColumn(
+        "_s", F.array(*[F.coalesce(F.sum(x).over(earlier), F.lit(0.0)) for x in vx.elements("s", dim)])
+    )
+    return before.select(
+        *keys,
+        order,
+        "n",
+        (F.coalesce("_n", F.lit(0)) + F.col("n")).alias("n_total"),
+        vx.add("_s", "s", dim).alias("total"),
+        vx.squared_distance(mean_of_sums("n", "s", dim), mean_of_sums("_n", "_s", dim), dim).alias("shift"),
+    )

@@ -8,11 +8,15 @@ centres in a fresh state folder under the work root, so a stopped run can be res
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
+from tessera.functions.text import utf16_key
 from tessera.operators import clustering as cl
+from tessera.operators.index import word_share_vectors
+from tessera.plans.indexing import corpus_postings
 from tessera.runtime import new_work_dir, row_count_at_most
 from tessera.sinks.vector_text import write_vector_text
 from tessera.sources import vectors as vs
@@ -162,16 +166,20 @@ def embeddings_kmeans(spark: SparkSession, tables_dir: str, dim: int = 64) -> Da
     return _final_centers(spark, run, with_rounds=False)
 
 
+def _line_reason(dim: int) -> F.Column:
+    """Why a parsed vector line cannot be clustered; null if it can."""
+    return F.coalesce("reason", F.when(~vx.all_finite("v", dim), F.lit("non_finite")))
+
+
 def kmeans_from_text(spark: SparkSession, tables_dir: str, dim: int = DIM, output: str | None = None) -> DataFrame:
     """Parse vector text, quarantine bad lines, cluster from the seeds and write the centres."""
     parsed = vs.parse_vector_lines(read_table(spark, tables_dir, "vector_lines"), dim)
-    finite = vx.all_finite("v", dim)
-    reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(~finite, F.lit("non_finite"))
+    reason = _line_reason(dim)
     work = output or new_work_dir(spark, "kmeans-from-text")
     parsed.withColumn("why", reason).filter(F.col("why").isNotNull()).select(
         "line_id", "line", "field", F.col("why").alias("reason")
     ).write.mode("overwrite").parquet(f"{work}/quarantine")
-    vectors = parsed.filter(F.col("reason").isNull() & finite).select(F.col("line_id").alias("point_id"), "v")
+    vectors = parsed.filter(reason.isNull()).select(F.col("line_id").alias("point_id"), "v")
     run = _run(spark, vectors, _seeds(spark, tables_dir, dim), dim=dim, state_dir=f"{work}/state")
     centers = _final_centers(spark, run, with_rounds=False)
     write_vector_text(centers.orderBy("cid").select(vx.format_four_decimals("center", dim)), f"{work}/centers")
@@ -207,3 +215,64 @@ def kmeans_random_init(spark: SparkSession, tables_dir: str, k: int = 10, seed:
     seeds = cl.kmeans_plus_plus_seeds(points, k, DIM, seed=seed)
     run = _run(spark, points, seeds)
     return _final_centers(spark, run, with_rounds=True)
+
+
+def choose_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means for every number k of seed centres: (k, rounds, n_used, total), total the final cost.
+
+    All runs share their rounds, so the points are read as often as the longest run needs.
+    """
+    seeds = _seeds(spark, tables_dir)
+    starts = {k: seeds[:k] for k in range(1, len(seeds) + 1)}
+    points = _usable(spark, tables_dir).select("v").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        each = points.select("v", F.explode(F.sequence(F.lit(1), F.lit(len(seeds)))).alias("k"))
+        run = _run(spark, each, starts, group="k", persist=False)
+        fitted = cl.assign_nearest_in_group(each, run.centers, DIM, "k")
+        total = {r["k"]: r["total"] for r in fitted.groupBy("k").agg(F.sum("dist2").alias("total")).collect()}
+    finally:
+        points.unpersist()
+    rows = [(k, run.rounds[k], sum(n > 0 for n in run.counts[k].values()), total.get(k, 0.0)) for k in starts]
+    return spark.createDataFrame(rows, "k int, rounds int, n_used int, total double")
+
+
+def cluster_documents(spark: SparkSession, tables_dir: str, dim: int = 64, k: int = 8) -> DataFrame:
+    """Documents grouped by the words they use: (doc, n_tokens, cid, dist2).
+
+    Each document is a vector of word shares; the ``k`` longest documents are the first centres.
+    """
+    table = new_work_dir(spark, "document-vectors")
+    vectors = word_share_vectors(corpus_postings(spark, tables_dir), dim)
+    vectors.write.parquet(table)
+    vectors = spark.read.schema(vectors.schema).parquet(table)
+    longest = vectors.orderBy(F.col("n_tokens").desc(), utf16_key("doc")).limit(k).collect()
+    if not longest:
+        return vectors.select("doc", "n_tokens", F.lit(0).cast("bigint").alias("cid"), F.lit(0.0).alias("dist2"))
+    run = _run(spark, vectors, [(i, r["v"]) for i, r in enumerate(longest)], dim=dim)
+    return cl.assign_nearest(vectors, run.previous[None], dim, id_col="doc").select("doc", "n_tokens", "cid", "dist2")
+
+
+def score_vector_files(
+    spark: SparkSession, tables_dir: str, files: str, output: str | None = None, dim: int = DIM
+) -> DataFrame:
+    """Label vector text with the k-means centres of the points, and count lines per file and centre.
+
+    ``files`` holds text under ``source_file=<name>/``. Accepted lines are written with their centre
+    id as a further field to ``<output>/labelled``, in the same layout, and the others with their
+    reason to ``<output>/quarantine``. Rejected lines are counted under a null ``cid``.
+    """
+    output = output or new_work_dir(spark, "scored-vectors")
+    run = _run(spark, _usable(spark, tables_dir, dim), _seeds(spark, tables_dir, dim), dim=dim)
+    text = spark.read.schema("line string, source_file string").text(files)
+    parsed = vs.parse_vector_lines(text, dim).withColumn("reason", _line_reason(dim))
+    nearest = cl.assign_nearest(parsed, run.centers[None], dim, id_col="line")
+    good = F.col("reason").isNull()
+    judged = nearest.select(
+        "source_file", "line", "reason", F.when(good, F.col("cid")).alias("cid"), F.when(good, F.col("dist2")).alias("dist2")
+    )
+    judged.write.parquet(f"{output}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{output}/judged")
+    labelled = F.concat(F.rtrim("line"), F.lit(" "), F.col("cid").cast("string"))
+    judged.filter(good).select("source_file", labelled).write.partitionBy("source_file").text(f"{output}/labelled")
+    judged.filter(~good).select("source_file", "line", "reason").write.parquet(f"{output}/quarantine")
+    return judged.groupBy("source_file", "cid").agg(F.count(F.lit(1)).alias("n"), F.avg("dist2").alias("mean_dist2"))

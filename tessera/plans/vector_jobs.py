@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
 from tessera.operators import vectors as vo
+from tessera.operators.corpus_stats import utc_day
 from tessera.runtime import new_work_dir
 from tessera.sinks.vector_text import read_vector_text, write_vector_text
 from tessera.sources import vectors as vs
@@ -125,3 +126,10 @@ def vector_export_roundtrip(spark: SparkSession, tables_dir: str, dim: int = DIM
     orig = vo.unpack(usable, "point_id", "v", dim)
     read = back.select("point_id", F.posexplode("v").alias("pos", "y"))
     return orig.join(read, ["point_id", "pos"], "left").select("point_id", "pos", "x", "y")
+
+
+def dataset_drift(spark: SparkSession, tables_dir: str, dim: int = DIM) -> DataFrame:
+    """Per dataset and UTC day of capture: running vector totals, and the day's distance from the past."""
+    usable = vs.usable_points(_points(spark, tables_dir), dim, finite=True)
+    days = vo.group_sums(usable.withColumn("day", utc_day("captured_at")), ["dataset", "day"], "v", dim)
+    return vo.running_drift(days, ["dataset"], "day", dim)

@@ -6,9 +6,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
+from tessera.operators.index import word_share_vectors
 from tessera.plans import cluster_jobs
+from tessera.plans.indexing import corpus_postings
 from tessera.sources import vectors as vs
 from tessera.sources.corpus import read_table
 
@@ -113,3 +116,51 @@ def test_seed_fixes_sampled_jobs_at_any_partitioning(spark, sf0001):
         found.append(sorted((r.cid, r.n_sample, r.n) for r in cluster_jobs.sampled_kmeans(spark, sf0001).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def test_every_cluster_count_has_its_own_run(spark, sf0001):
+    rows = {r.k: r for r in cluster_jobs.choose_cluster_count(spark, sf0001).collect()}
+    seeds = cl.collect_centers(read_table(spark, sf0001, "seed_centers"), 8)
+    assert sorted(rows) == list(range(1, len(seeds) + 1))
+    points = vs.usable_points(read_table(spark, sf0001, "points"), 8, finite=True)
+    for k in (1, len(seeds)):
+        run = cl.kmeans(points, seeds[:k], 8)
+        total = cl.assign_nearest(points, run.centers[None], 8).agg({"dist2": "sum"}).first()[0]
+        assert rows[k].rounds == run.rounds[None] and np.isclose(rows[k].total, total)
+        assert rows[k].n_used == sum(n > 0 for n in run.counts[None].values())
+
+
+def test_documents_are_grouped_by_their_words(spark, sf0001):
+    found = {r.doc: r for r in cluster_jobs.cluster_documents(spark, sf0001).collect()}
+    lengths = {r.doc: r.n for r in corpus_postings(spark, sf0001).groupBy("doc").agg(F.sum("tf").alias("n")).collect()}
+    assert {d: r.n_tokens for d, r in found.items()} == lengths
+    assert all(0 <= r.cid < 8 and r.dist2 >= 0 for r in found.values())
+    # "a" has hash 97 and "b" 98: shards 1 and 2 of 4
+    small = spark.createDataFrame([("a", "d", 3), ("b", "d", 1)], "word string, doc string, tf long")
+    assert word_share_vectors(small, 4).first().v == [0.0, 0.75, 0.25, 0.0]
+
+
+def test_vector_files_are_labelled_and_rejects_kept_apart(spark, sf0001, scratch):
+    files, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    good, short = " ".join(["1.0"] * 8), "1.0 2.0"
+    lines = [("a.txt", good + " "), ("a.txt", good), ("a.txt", short), ("b.txt", "NaN " + good)]
+    spark.createDataFrame(lines, "source_file string, line string").write.partitionBy("source_file").text(files)
+    got = cluster_jobs.score_vector_files(spark, sf0001, files, out).collect()
+    assert sorted((r.source_file, r.cid is None, r.n) for r in got) == [("a.txt", False, 2), ("a.txt", True, 1), ("b.txt", True, 1)]
+    cid = next(r.cid for r in got if r.cid is not None)
+    assert [r.value for r in spark.read.text(f"{out}/labelled").collect()] == [f"{good} {cid}"] * 2
+    rejected = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r.line, r.reason) for r in rejected) == [(short, "missing_field"), ("NaN " + good, "non_finite")]
+
+
+def test_assignments_history_and_mix_describe_the_same_run(spark, sf0001):
+    final = {r.cid: r for r in cluster_jobs.kmeans(spark, sf0001).collect()}
+    sizes = {r.cid: r["count"] for r in cluster_jobs.kmeans_assignments(spark, sf0001).groupBy("cid").count().collect()}
+    assert sizes == {c: r.n for c, r in final.items() if r.n}
+    history = sorted(cluster_jobs.kmeans_cost_history(spark, sf0001).collect())
+    assert [h.round for h in history] == list(range(1, final[0].rounds + 1))
+    assert all(a.cost >= b.cost - 1e-6 for a, b in zip(history, history[1:]))
+    mix = cluster_jobs.cluster_dataset_mix(spark, sf0001).collect()
+    assert sum(r.n for r in mix) == sum(sizes.values())
+    for dataset in {r.dataset for r in mix}:
+        assert np.isclose(sum(r.share for r in mix if r.dataset == dataset), 1.0)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
 from tessera.operators import vectors as vo
+from tessera.plans import vector_jobs
 from tessera.sources import vectors as vs
+from tessera.sources.corpus import read_table
 
 
 def _parse(spark, lines, dim=2):
@@ -122,3 +124,16 @@ def test_fields_ending_in_a_line_terminator_are_rejected(spark):
     lines = spark.createDataFrame([("1 2\r",), ("1 2\u0085",), ("1 2\u2028",), ("1 2 ",)], "line string")
     reasons = [r.reason for r in vs.parse_vector_lines(lines, 2).collect()]
     assert reasons == ["bad_number"] * 3 + [None]
+
+
+def test_drift_from_all_earlier_days(spark, sf0001):
+    sums = [("a", 1, 2, [2.0, 0.0]), ("a", 2, 1, [4.0, 4.0]), ("a", 3, 1, [2.0, 0.0]), (None, 1, 1, [5.0, 5.0])]
+    rows = spark.createDataFrame(sums, "dataset string, day int, n long, s array<double>")
+    got = {(r.dataset, r.day): (r.n_total, r.total, r["shift"]) for r in vo.running_drift(rows, ["dataset"], "day", 2).collect()}
+    assert got[("a", 1)] == (2, [2.0, 0.0], None) and got[(None, 1)] == (1, [5.0, 5.0], None)
+    assert got[("a", 2)] == (3, [6.0, 4.0], 25.0)
+    assert got[("a", 3)][:2] == (4, [8.0, 4.0]) and math.isclose(got[("a", 3)][2], 16 / 9)
+    last = {}
+    for r in sorted(vector_jobs.dataset_drift(spark, sf0001).collect(), key=lambda r: r.day):
+        last[r.dataset] = r.n_total
+    assert sum(last.values()) == vs.usable_points(read_table(spark, sf0001, "points"), 8, finite=True).count()
