@@ -1,14 +1,16 @@
-"""License notices in documents: fixed phrases, and blocks that contain most of a known notice.
+"""License notices in documents: fixed phrases, and passages that contain most of a known notice.
 
-The second search is an exact set-similarity join between text lines and notice templates. Words
-are ordered by how many documents hold them, rarest first. A line that holds enough of a template
-must share one of the template's first words in that order, so only lines with such a word are
-looked at (prefix filter); too short lines cannot hold enough (length filter); and the places of
-the shared word in both orders bound what can still be shared (positional filter). Lines that
-remain are compared in full.
+The second search is an exact set-similarity join between windows of consecutive words and notice
+templates. Windows run across line breaks, as notices are usually wrapped, and overlap so far that
+every passage a template can match lies whole in one of them. Words are ordered by how many
+documents hold them, rarest first. A window that holds enough of a template must share one of the
+template's first words in that order, so only windows with such a word are looked at (prefix
+filter); windows with too few known words cannot hold enough (length filter); and the places of
+the shared word in both orders bound what can still be shared (positional filter). In windows that
+remain, every passage of ``SPREAD`` times the template's length is compared in full.
 
 Only built-in functions run here. Defined cases: null and empty texts have no words and no
-label; repeated rows get equal results; repeated words of a line count once.
+label; repeated rows get equal results; repeated words of a passage count once.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ NOTICES = (
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
 CONTAINMENT = 0.95  # one missing word changes the license in a short notice
+SPREAD = 2  # markup, links and comment marks may stand between a notice's words
 
 
 def _words(text: Column) -> Column:
@@ -75,14 +78,29 @@ def word_order(docs: DataFrame, notices=NOTICES) -> list[str]:
 
 
 def _prefixes(spark, order: list[str], notices, containment: float) -> DataFrame:
-    """A row per template and word of its prefix: (word, place, label, words, needed)."""
+    """A row per template and word of its prefix: (word, place, label, words, needed, span)."""
     rank = {w: i for i, w in enumerate(order)}
     rows = []
     for label, text in notices:
         words = sorted(set(text.split()), key=rank.__getitem__)
         needed = ceil(containment * len(words) - 1e-9)
-        rows += [(w, i, label, words, needed) for i, w in enumerate(words[: len(words) - needed + 1])]
-    return spark.createDataFrame(rows, "word string, place int, label string, words array<string>, needed int")
+        span = SPREAD * len(text.split())
+        rows += [(w, i, label, words, needed, span) for i, w in enumerate(words[: len(words) - needed + 1])]
+    return spark.createDataFrame(
+        rows, "word string, place int, label string, words array<string>, needed int, span int"
+    )
+
+
+def _windows(words: Column, reach: int) -> Column:
+    """Overlapping windows of ``words``: each run of up to ``reach`` words lies whole in one."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - reach - 1, F.lit(0)), F.lit(reach))
+    return F.transform(starts, lambda i: F.slice(words, i + 1, F.lit(2 * reach)))
+
+
+def _most_shared(window: Column, words: Column, span: Column) -> Column:
+    """The most of ``words`` that a run of ``span`` words of the window holds."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(window)), lambda i: F.array_contains(words, F.get(window, i - 1)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(words, F.slice(window, i, span)))))
 
 
 def scan_licenses(
@@ -90,36 +108,37 @@ def scan_licenses(
 ) -> DataFrame:
     """(doc_id, n_words, places, found, score) of every row of ``docs(doc_id, text)``.
 
-    ``places`` are the phrases' (place, label); ``found`` the labels of notices that a line
-    contains, ``score`` the largest share of a notice that a line holds, 1 for a phrase.
+    ``places`` are the phrases' (place, label); ``found`` the labels of notices that a
+    passage contains, ``score`` the largest share of a notice it holds, 1 for a phrase.
     """
     order = word_order(docs, notices)
     prefixes = _prefixes(docs.sparkSession, order, notices, containment)
     telling = _array(sorted({r.word for r in prefixes.select("word").collect()}))
-    fewest = prefixes.agg(F.min("needed")).first()[0]
+    fewest, reach = prefixes.agg(F.min("needed"), F.max("span")).first()
 
     words = docs.select("doc_id", "text", _words(F.col("text")).alias("words"))
     words = words.withColumn("joined", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     places = F.concat(*[_places(F.col("words"), F.col("joined"), *p) for p in phrases])
-    lines = F.when(F.arrays_overlap("words", telling), F.split("text", "[\r\n]+"))
+    windows = F.when(F.arrays_overlap("words", telling), _windows(F.col("words"), reach))
+    held = F.transform(windows, lambda w: F.struct(w.alias("window"), F.array_intersect(_array(order), w).alias("known")))
     scanned = words.select(
         "doc_id",
         F.xxhash64("text").alias("content"),
         F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words"),
         F.coalesce(places, F.array().cast("array<struct<place:bigint,label:string>>")).alias("places"),
-        F.filter(F.transform(lines, lambda t: F.array_intersect(_array(order), _words(t))),
-                 lambda w: (F.size(w) >= fewest) & F.arrays_overlap(w, telling)).alias("lines"),
+        F.filter(held, lambda b: (F.size(b["known"]) >= fewest) & F.arrays_overlap(b["known"], telling)).alias("blocks"),
     )
     scanned = save(scanned, "scanned-documents")
 
-    # array_intersect keeps the order of its first argument: each line's words come rarest first.
-    blocks = scanned.select("doc_id", "content", F.explode("lines").alias("line"))
-    shared = blocks.select("doc_id", "content", "line", F.posexplode("line").alias("at", "word"))
+    # array_intersect keeps the order of its first argument: known words come rarest first.
+    blocks = scanned.select("doc_id", "content", F.inline("blocks"))
+    shared = blocks.select("*", F.posexplode("known").alias("at", "word"))
     pairs = shared.join(F.broadcast(prefixes), "word").filter(
-        (F.size("line") >= F.col("needed"))
-        & (F.least(F.size("line") - F.col("at"), F.size("words") - F.col("place")) + F.least("at", "place") >= F.col("needed"))
+        (F.size("known") >= F.col("needed"))
+        & (F.least(F.size("known") - F.col("at"), F.size("words") - F.col("place")) + F.least("at", "place") >= F.col("needed"))
+        & (F.size(F.array_intersect("known", "words")) >= F.col("needed"))
     )
-    overlap = F.size(F.array_intersect("line", "words"))
+    overlap = _most_shared(F.col("window"), F.col("words"), F.col("span"))
     matches = (
         pairs.withColumn("overlap", overlap)
         .filter("overlap >= needed")
