@@ -30,6 +30,7 @@ UNLABELLED = 8_000
 MAX_WORDS = 4_096
 MIN_TEXTS = 5
 CHANCE = 0.01
+NEAR = 0.8
 ROUNDS = 300
 WORD_SQL = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -96,6 +97,26 @@ def _significance(words: DataFrame, positives: int, unlabelled: int) -> DataFram
     return words.select("word", (2 * ratio).alias("ratio"))
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """``texts(toxic, words)`` without near copies, which would make chance words look telling.
+
+    Texts with the same three lowest word hashes are compared; one goes if it shares ``NEAR`` of
+    all words with a text that stays.
+    """
+    texts = texts.select("toxic", F.array_sort("words").alias("words")).distinct()
+    sketch = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3)
+    groups = texts.groupBy("toxic", sketch.alias("sketch")).agg(F.array_sort(F.collect_list("words")).alias("texts"))
+
+    def near(a, b):
+        return F.size(F.array_intersect(a, b)) >= NEAR * F.size(F.array_union(a, b))
+
+    def add(kept, words):
+        return F.when(F.exists(kept, lambda k: near(k, words)), kept).otherwise(F.concat(kept, F.array(words)))
+
+    kept = F.aggregate("texts", F.array().cast("array<array<string>>"), add)
+    return groups.select("toxic", F.explode(kept).alias("words"))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, both of the training fold."""
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
@@ -106,9 +127,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = F.array_distinct(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD_SQL), 0))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.select("toxic", F.coalesce(words, F.array()).cast("array<string>").alias("words"))
-    # Near copies would make chance words look telling: texts with the same three lowest word hashes are one.
-    sketch = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3)
-    texts = save(texts.withColumn("sketch", sketch).dropDuplicates(["toxic", "sketch"]).drop("sketch"), "training-texts")
+    texts = save(_without_near_copies(texts), "training-texts")
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return base
