@@ -8,7 +8,8 @@ located from sampled suffix positions and merged to removal spans.
 
 A phrase is ``window`` consecutive words of an item; an item of fewer words is one phrase.
 Defined cases: null and empty texts have no words; repeated items and rows count as themselves;
-an item without words is never found.
+an item without words is never found; passages of an item with a null id are found and cut like
+others, but the list of items found leaves the null out.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ class FMIndex:
 class PhraseSet:
     """The phrases of a block of test items, as rows of word codes, and the items of each."""
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int):
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int):
         self.codes: dict[str, int] = {}
         owners: dict[tuple[int, ...], set[int]] = {}
         for item, text in items:
@@ -166,12 +167,12 @@ def _search(texts: list[str | None], phrases: PhraseSet) -> Iterator[tuple[int,
                 spans.setdefault(doc, []).append((word, word + size))
                 items.setdefault(doc, set()).update(own)
         for i, words in enumerate(docs):
-            yield len(words), _merge(spans.get(i, [])), items.get(i, set())
+            yield len(words), _merge(spans.get(i, [])), items.get(i, set()) - {None}
 
 
 def _phrase_blocks(items: DataFrame, window: int) -> Iterator[PhraseSet]:
     """The test items in blocks of a bounded size; usually there is one."""
-    rows = items.select("item_id", "text").filter("text is not null and item_id is not null")
+    rows = items.select("item_id", "text").filter("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     for block in range(blocks):
