@@ -15,6 +15,7 @@ from tessera.llm import (
     personal_data_spans,
     simhash_dedup,
     source_mix,
+    token_counts,
     token_files,
     toxicity,
     url_rules,
@@ -26,12 +27,18 @@ from tessera.sources.corpus import read_table
 END_ID = 2
 
 
-def tokenizer_json(path: str | None = None) -> str:
+def tokenizer_json(name: str = "word_bpe_49k.json") -> str:
     """The tokenizer's definition, read once here and sent to the tasks with their code."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
 
+def token_totals(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, write the token files and report each document from them."""
     return encode_documents(read_table(spark, tables_dir, "documents"))
