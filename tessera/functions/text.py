@@ -68,6 +68,20 @@ def java_string_hash_shard(word: Column | str, n: int) -> Column:
     return (h % F.lit(n)).cast("int")
 
 
+def seven_bit_hex(n: Column | str) -> Column:
+    """A number of at least 0 in bytes of seven bits, lowest first, as lower-case hex.
+
+    The top bit is set on all bytes but the last: 5 gives ``05`` and 300 gives ``ac02``.
+    """
+    n = _col(n)
+    more = lambda i: F.shiftright(n, 7 * i) > 0
+    parts = []
+    for i in range(9):
+        bits = F.shiftright(n, 7 * i).bitwiseAND(127) + F.when(more(i + 1), 128).otherwise(0) if i < 8 else F.shiftright(n, 56)
+        parts.append(F.when(more(i) if i else F.lit(True), F.lower(F.lpad(F.hex(bits), 2, "0"))).otherwise(""))
+    return F.concat(*parts)
+
+
 def index_line(word: Column | str, df: Column | str, postings: Column | str) -> Column:
     """Render one index entry: ``word<TAB>: df : (doc, tf) (doc, tf)``.
 

@@ -7,10 +7,13 @@ whatever the group's size. Groups compare keys exactly and keep null keys as a g
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tessera.functions import vectors as vx
 from tessera.runtime import broadcast_if_small
@@ -74,6 +77,50 @@ def group_spread(df: DataFrame, keys: Sequence[str], v: str, dim: int) -> DataFr
     )
 
 
+def principal_axes(df: DataFrame, keys: Sequence[str], v: str, dim: int) -> DataFrame:
+    """Main directions of each group's vectors: (keys, axis, variance, share, direction).
+
+    Spark computes each group's covariances in one partially aggregated pass; what reaches Python
+    is one small matrix a group. Variances that are only rounding, below 1e-10 of the mean squared
+    length, are given as 0.
+    """
+    x = vx.elements(v, dim)
+    pairs = [(i, j) for i in range(dim) for j in range(i, dim)]
+    length2 = F.avg(sum((c * c for c in x[1:]), x[0] * x[0]))
+    covariances = df.groupBy(*keys).agg(length2.alias("_length2"), *[F.covar_pop(x[i], x[j]).alias(f"_{i}_{j}") for i, j in pairs])
+    matrices = covariances.select(F.struct(*keys).alias("_key"), "_length2", F.array(*[f"_{i}_{j}" for i, j in pairs]).alias("_m"))
+    upper = np.triu_indices(dim)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            full = np.zeros((n, dim, dim))
+            full[:, upper[0], upper[1]] = np.array(batch.column(2).to_pylist(), float).reshape(n, -1)
+            values, vectors = np.linalg.eigh(full, UPLO="U")
+            values, vectors = values[:, ::-1], vectors[:, :, ::-1]
+            floor = 1e-10 * batch.column(1).to_numpy()[:, None]
+            values = np.where(values < floor, 0, values)
+            axes = [
+                [{"variance": float(a), "direction": d} for a, d in zip(own, directions.T.tolist())]
+                for own, directions in zip(values, vectors)
+            ]
+            kind = pa.list_(pa.struct([("variance", pa.float64()), ("direction", pa.list_(pa.float64()))]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(axes, kind)], ["_key", "axes"])
+
+    axis = StructType().add("variance", DoubleType()).add("direction", ArrayType(DoubleType()))
+    schema = StructType([matrices.schema["_key"]]).add("axes", ArrayType(axis))
+    solved = matrices.mapInArrow(solve, schema)
+    total = F.aggregate("axes", F.lit(0.0), lambda t, a: t + a["variance"])
+    rows = solved.select("_key.*", total.alias("_total"), F.posexplode("axes").alias("_i", "_axis"))
+    return rows.select(
+        *keys,
+        (F.col("_i") + 1).cast("int").alias("axis"),
+        "_axis.variance",
+        F.when(F.col("_total") > 0, F.col("_axis.variance") / F.col("_total")).alias("share"),
+        "_axis.direction",
+    )
+
+
 def running_drift(sums: DataFrame, keys: Sequence[str], order: str, dim: int) -> DataFrame:
     """Running totals of each group's sums ``(keys, order, n, s)``, and how far each one lies off.
 

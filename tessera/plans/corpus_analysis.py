@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corpus_stats as st
 from tessera.operators import index as ix
-from tessera.operators import search, sketches
+from tessera.operators import posting_blocks, search, sketches, vocabulary
 from tessera.plans.indexing import corpus_postings
-from tessera.runtime import broadcast_if_small, new_work_dir
+from tessera.runtime import broadcast_if_small, new_work_dir, saved
 from tessera.sources import corpus as cs
 
 # The cutoff for comparing the index before and after a point in time (UTC).
@@ -135,16 +135,54 @@ def term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.term_lookup(_requests(spark, tables_dir), corpus_postings(spark, tables_dir))
 
 
+def _requested_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings of the requests' words, counted once and saved for the steps that follow."""
+    lines = cs.load_delivered_lines(spark, tables_dir)
+    return saved(search.requested_postings(_requests(spark, tables_dir), lines), "requested-postings")
+
+
 def conjunctive_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.conjunctive_search(_requests(spark, tables_dir), corpus_postings(spark, tables_dir), 10)
+    return search.conjunctive_search(_requests(spark, tables_dir), _requested_postings(spark, tables_dir), 10)
 
 
 def disjunctive_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.disjunctive_search(_requests(spark, tables_dir), corpus_postings(spark, tables_dir), 10)
+    return search.disjunctive_search(_requests(spark, tables_dir), _requested_postings(spark, tables_dir), 10)
 
 
 def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.term_coverage(_requests(spark, tables_dir), corpus_postings(spark, tables_dir))
+    return search.term_coverage(_requests(spark, tables_dir), _requested_postings(spark, tables_dir))
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents in which the words of a request stand next to each other in the order asked."""
+    return search.phrase_search(_requests(spark, tables_dir), cs.load_delivered_lines(spark, tables_dir))
+
+
+def df_when_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request word's document count as the index stood when it was asked for."""
+    return search.df_when_asked(_requests(spark, tables_dir), cs.load_delivered_lines(spark, tables_dir))
+
+
+def closest_known_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A spelling for each requested word that no document holds."""
+    words = search.request_words(_requests(spark, tables_dir))
+    return vocabulary.closest_words(words, saved(ix.document_frequency(corpus_postings(spark, tables_dir)), "known-words"))
+
+
+def words_used_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of words that at least three in ten documents hold, and how far from chance they are."""
+    return vocabulary.words_together(saved(corpus_postings(spark, tables_dir), "postings"), (3, 10))
+
+
+def blocked_postings(spark: SparkSession, tables_dir: str, size: int = 128, output: str | None = None) -> DataFrame:
+    """Store the index as coded blocks under ``output/blocks`` and document numbers under
+    ``output/documents``, and return the stored blocks."""
+    output = output or new_work_dir(spark, "blocked-postings")
+    postings = saved(corpus_postings(spark, tables_dir), "postings")
+    posting_blocks.document_numbers(postings).write.parquet(f"{output}/documents")
+    blocks = posting_blocks.posting_blocks(postings, spark.read.parquet(f"{output}/documents"), size)
+    blocks.write.parquet(f"{output}/blocks")
+    return spark.read.schema(blocks.schema).parquet(f"{output}/blocks")
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -376,3 +376,93 @@ STREAMING_DAILY_COUNTS_SQL = (
        count(DISTINCT doc)::BIGINT AS n_docs
 FROM lines GROUP BY 1"""
 )
+
+# Words of each request in order, repeats kept, and of each line of the corpus.
+REQUEST_PHRASES = """, phrases AS (
+  SELECT query_id, list_transform(regexp_extract_all(query_text, '[^ \\t\\n\\r\\f]+'), lambda token: """ + WORD_OF_TOKEN + """) AS asked
+  FROM term_queries
+), line_words AS (
+  SELECT doc, list_transform(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+'), lambda token: """ + WORD_OF_TOKEN + """) AS held
+  FROM lines
+), places AS (SELECT doc, held, unnest(range(1, len(held) + 1)) AS pos, unnest(held) AS word FROM line_words)"""
+
+PHRASE_SEARCH_SQL = (
+    "WITH"
+    + CORPUS_LINES
+    + REQUEST_PHRASES
+    + """
+SELECT query_id, doc, count(*)::BIGINT AS n
+FROM phrases JOIN places ON asked[1] = word
+WHERE len(asked) >= 2 AND held[pos:pos + len(asked) - 1] = asked
+GROUP BY query_id, doc"""
+)
+
+DF_WHEN_ASKED_SQL = (
+    POSTINGS
+    + REQUEST_WORDS
+    + """, held AS (
+  SELECT doc, read_at, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS token
+  FROM corpus_lines JOIN visible USING (file_id)
+), since AS (SELECT doc, """
+    + WORD_OF_TOKEN
+    + """ AS word, min(read_at) AS at FROM held GROUP BY ALL)
+SELECT query_id, r.word, count(s.doc)::BIGINT AS df
+FROM request_words r JOIN term_queries USING (query_id)
+LEFT JOIN since s ON s.word = r.word AND s.at <= asked_at
+GROUP BY query_id, r.word"""
+)
+
+WORDS_USED_TOGETHER_SQL = (
+    POSTINGS
+    + """, n AS (SELECT count(DISTINCT doc) AS n FROM postings),
+common AS (SELECT word, count(*) AS df FROM postings, n GROUP BY word, n.n HAVING 10 * count(*) >= 3 * n.n),
+own AS (SELECT word, df, doc, """
+    + UTF16_KEY_OF_WORD
+    + """ AS key FROM postings JOIN common USING (word))
+SELECT a.word AS word_a, b.word AS word_b, count(*)::BIGINT AS n_docs,
+       count(*) * any_value(n.n)::DOUBLE / (any_value(a.df)::DOUBLE * any_value(b.df)) AS lift
+FROM own a JOIN own b ON a.doc = b.doc AND a.key < b.key, n
+GROUP BY a.word, b.word HAVING 10 * count(*) >= 3 * any_value(n.n)"""
+)
+
+# A gap and a count, each in bytes of seven bits, lowest first; all bytes but a number's last have the top bit set.
+CODES = (
+    "list_aggregate(flatten(list_transform([gap, tf], lambda n: list_transform(range(0, 9), lambda i: "
+    "CASE WHEN i > 0 AND (n >> (7 * i)) = 0 THEN '' ELSE "
+    "printf('%02x', ((n >> (7 * i)) & 127) + CASE WHEN (n >> (7 * (i + 1))) > 0 THEN 128 ELSE 0 END) END))), "
+    "'string_agg', '')"
+)
+
+BLOCKED_POSTINGS_SQL = (
+    POSTINGS
+    + """, docs AS (
+  SELECT doc, row_number() OVER (ORDER BY key) - 1 AS number
+  FROM (SELECT doc, """
+    + UTF16_KEY_OF_WORD.replace("word", "doc")
+    + """ AS key FROM (SELECT DISTINCT doc FROM postings))
+), placed AS (
+  SELECT word, number, tf, (row_number() OVER (PARTITION BY word ORDER BY number) - 1) // 128 AS block
+  FROM postings JOIN docs USING (doc)
+), gaps AS (
+  SELECT *, number - coalesce(lag(number) OVER (PARTITION BY word, block ORDER BY number), number) AS gap FROM placed
+)
+SELECT word, block::INTEGER AS block, count(*)::INTEGER AS n, min(number) AS first_doc, max(number) AS last_doc,
+       max(tf) AS max_tf, string_agg("""
+    + CODES
+    + """, '' ORDER BY number) AS codes
+FROM gaps GROUP BY word, block"""
+)
+
+WRITING_SESSIONS_SQL = """
+WITH lines AS (
+  SELECT file_id, written_at, len(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS tokens,
+         written_at < lag(written_at) OVER w + INTERVAL 6 HOUR AS goes_on
+  FROM line_feed WINDOW w AS (PARTITION BY file_id ORDER BY written_at)
+), numbered AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END)
+              OVER (PARTITION BY file_id ORDER BY written_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM lines
+)
+SELECT file_id, min(written_at) AS started_at, max(written_at) AS ended_at,
+       count(*)::BIGINT AS n_lines, coalesce(sum(tokens), 0)::BIGINT AS n_tokens
+FROM numbered GROUP BY file_id, session"""

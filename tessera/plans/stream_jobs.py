@@ -60,3 +60,10 @@ def streaming_nearest_center(spark: SparkSession, tables_dir: str, work: str | N
     centers = cl.collect_centers(read_table(spark, tables_dir, "seed_centers"), DIM)
     jobs.nearest_center_stream(table_stream(spark, tables_dir, "points"), centers, DIM, work)
     return jobs.read_assignments(spark, work)
+
+
+def writing_sessions(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Bursts of writing by file, corrected as late lines arrive in the feed."""
+    work = work or new_work_dir(spark, "stream-sessions")
+    jobs.sessions_stream(table_stream(spark, tables_dir, "line_feed"), work)
+    return jobs.read_sessions(spark, work)

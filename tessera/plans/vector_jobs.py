@@ -133,3 +133,9 @@ def dataset_drift(spark: SparkSession, tables_dir: str, dim: int = DIM) -> DataF
     usable = vs.usable_points(_points(spark, tables_dir), dim, finite=True)
     days = vo.group_sums(usable.withColumn("day", utc_day("captured_at")), ["dataset", "day"], "v", dim)
     return vo.running_drift(days, ["dataset"], "day", dim)
+
+
+def principal_axes(spark: SparkSession, tables_dir: str, dim: int = DIM) -> DataFrame:
+    """The directions in which each dataset's points vary most, and how much each explains."""
+    usable = vs.usable_points(_points(spark, tables_dir), dim, finite=True)
+    return vo.principal_axes(usable, ["dataset"], "v", dim)

@@ -36,6 +36,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the work root and read it back.
+
+    For results used more than once: later steps read the table, also after executors are lost.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     """Number of rows of ``df`` if it is at most ``limit``, else None; reads at most limit+1."""
     n = df.limit(limit + 1).count()

@@ -49,6 +49,16 @@ def visible_files(files: DataFrame) -> DataFrame:
     return document_names(files).filter(F.col("current") & ~F.col("hidden")).select("file_id", "doc")
 
 
+def delivered_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the files the indexer reads, redelivered copies included, without a shuffle.
+
+    For jobs that look for few words: removing copies of what they found costs less than
+    removing copies of whole lines.
+    """
+    visible = broadcast_if_small(visible_files(files))
+    return lines.select("line_id", "file_id", "line", "read_at").join(visible, "file_id")
+
+
 def indexed_lines(lines: DataFrame, files: DataFrame, *, earliest_read: bool = False) -> DataFrame:
     """Lines the index counts, each ``line_id`` once: (line_id, file_id, doc, line, read_at).
 
@@ -58,9 +68,7 @@ def indexed_lines(lines: DataFrame, files: DataFrame, *, earliest_read: bool = F
     spreads evenly however skewed files or words are. With ``earliest_read`` the kept
     ``read_at`` is the earliest of the copies.
     """
-    visible = broadcast_if_small(visible_files(files))
-    joined = lines.select("line_id", "file_id", "line", "read_at").join(visible, "file_id")
-    return distinct_lines(joined, earliest_read=earliest_read)
+    return distinct_lines(delivered_lines(lines, files), earliest_read=earliest_read)
 
 
 def distinct_lines(lines: DataFrame, *, earliest_read: bool = False) -> DataFrame:
@@ -73,6 +81,10 @@ def distinct_lines(lines: DataFrame, *, earliest_read: bool = False) -> DataFram
     )
 
 
+def load_delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivered_lines(*(read_table(spark, tables_dir, t) for t in ("corpus_lines", "corpus_files")))
+
+
 def load_indexed_lines(spark: SparkSession, tables_dir: str, *, earliest_read: bool = False) -> DataFrame:
     return indexed_lines(
         read_table(spark, tables_dir, "corpus_lines"),

@@ -9,7 +9,7 @@ a restart never double counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
@@ -159,3 +159,51 @@ def nearest_center_stream(points_stream: DataFrame, centers: list, dim: int, wor
 def read_assignments(spark: SparkSession, work: str) -> DataFrame:
     out = read_batches(spark, f"{work}/out", "point_id bigint, cid bigint, dist2 double")
     return out.select("point_id", "cid", "dist2")
+
+
+PIECE_SECONDS = 3 * 3600  # lines of one piece are never a whole gap apart
+SESSION_GAP = "6 hours"
+PIECES = "file_id bigint, piece bigint, started_at timestamp, ended_at timestamp, n_lines bigint, n_tokens bigint"
+
+
+def sessions_stream(feed_stream: DataFrame, work: str) -> None:
+    """Per micro-batch, the lines of each file and three hours of writing as one row.
+
+    Lines of three hours always share a session, so late lines only change sums, minima and
+    maxima, however late they come, and no state has to be kept in the stream.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        piece = F.floor(F.unix_micros("written_at") / (PIECE_SECONDS * 1_000_000))
+        pieces = batch.groupBy("file_id", piece.alias("piece")).agg(
+            F.min("written_at").alias("started_at"),
+            F.max("written_at").alias("ended_at"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum(token_count("line")).cast("bigint").alias("n_tokens"),
+        )
+        batch_output(f"{work}/pieces")(pieces, batch_id)
+
+    run_until_done(feed_stream, write, f"{work}/checkpoint")
+
+
+def read_sessions(spark: SparkSession, work: str) -> DataFrame:
+    """Runs of writing by file: (file_id, started_at, ended_at, n_lines, n_tokens).
+
+    A piece starts a session if it begins a whole gap after the one before it ended. A file has at
+    most one piece for every three hours, however many lines it holds.
+    """
+    pieces = read_batches(spark, f"{work}/pieces", PIECES).groupBy("file_id", "piece").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
+    in_order = Window.partitionBy("file_id").orderBy("piece")
+    apart = F.col("started_at") >= F.lag("ended_at").over(in_order) + F.expr(f"INTERVAL {SESSION_GAP}")
+    session = F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order)
+    return pieces.withColumn("session", session).groupBy("file_id", "session").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("n_tokens").cast("bigint").alias("n_tokens"),
+    ).drop("session")

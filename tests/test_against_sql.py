@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -41,6 +42,11 @@ CASES = [
     (corpus_analysis.conjunctive_search, corpus_sql.CONJUNCTIVE_SEARCH_SQL),
     (corpus_analysis.disjunctive_search, corpus_sql.DISJUNCTIVE_SEARCH_SQL),
     (corpus_analysis.query_term_coverage, corpus_sql.QUERY_TERM_COVERAGE_SQL),
+    (corpus_analysis.phrase_search, corpus_sql.PHRASE_SEARCH_SQL),
+    (corpus_analysis.df_when_asked, corpus_sql.DF_WHEN_ASKED_SQL),
+    (corpus_analysis.words_used_together, corpus_sql.WORDS_USED_TOGETHER_SQL),
+    (corpus_analysis.blocked_postings, corpus_sql.BLOCKED_POSTINGS_SQL),
+    (stream_jobs.writing_sessions, corpus_sql.WRITING_SESSIONS_SQL),
     (vector_jobs.vector_columns, vector_sql.VECTOR_COLUMNS_SQL),
     (vector_jobs.vector_validation, vector_sql.VECTOR_VALIDATION_SQL),
     (vector_jobs.distance_to_constant_vector, vector_sql.DISTANCE_TO_CONSTANT_VECTOR_SQL),
@@ -62,6 +68,8 @@ CASES = [
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):

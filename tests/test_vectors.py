@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,32 @@ def test_drift_from_all_earlier_days(spark, sf0001):
     for r in sorted(vector_jobs.dataset_drift(spark, sf0001).collect(), key=lambda r: r.day):
         last[r.dataset] = r.n_total
     assert sum(last.values()) == vs.usable_points(read_table(spark, sf0001, "points"), 8, finite=True).count()
+
+
+def test_principal_axes_equal_numpy(spark, sf001):
+    points = vs.usable_points(spark.read.parquet(f"{sf001}/points.parquet"), 8, finite=True).select("dataset", "v").collect()
+    groups = {}
+    for r in points:
+        groups.setdefault(r.dataset, []).append(r.v)
+    got = {}
+    for r in vector_jobs.principal_axes(spark, sf001).collect():
+        got.setdefault(r.dataset, {})[r.axis] = r
+    assert set(got) == set(groups) and None in groups
+    for dataset, vectors in groups.items():
+        matrix = np.cov(np.array(vectors).T, bias=True)
+        axes = [got[dataset][i] for i in range(1, 9)]
+        directions = np.array([a.direction for a in axes])
+        variances = np.array([a.variance for a in axes])
+        top = max(variances[0], 1)
+        assert np.allclose(variances, np.linalg.eigvalsh(matrix)[::-1], atol=1e-6 * top)
+        assert np.allclose(matrix @ directions.T, directions.T * variances, atol=1e-6 * top)
+        assert np.allclose(directions @ directions.T, np.eye(8))
+        assert np.isclose(sum(a.share for a in axes), 1)
+
+
+def test_axes_of_equal_and_large_vectors(spark):
+    rows = [("one", [1e8, 2.0]), ("same", [0.1, 0.2]), ("same", [0.1, 0.2]), ("far", [1e8, 0.0]), ("far", [1e8 + 2, 0.0])]
+    got = vo.principal_axes(spark.createDataFrame(rows, "k string, v array<double>"), ["k"], "v", 2).collect()
+    assert {(r.k, r.axis): (r.variance, r.share) for r in got if r.k != "far"} == {
+        (k, a): (0.0, None) for k in ("one", "same") for a in (1, 2)
+    }
