@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import index as ix
-from tessera.runtime import broadcast_if_small
+from tessera.operators.corpus_stats import utc_day
+from tessera.runtime import broadcast_if_small, saved
 from tessera.sources import corpus as cs
 
 
@@ -44,20 +45,22 @@ class CompletedSteps:
         record.write.mode("overwrite").parquet(f"{self.folder}/{kind}={key}")
 
 
-STORED = "line_id bigint, word string, doc string, tf bigint"
+STORED = "line_id bigint, day date, word string, doc string, tf bigint"
 
 
 class IncrementalIndex:
-    """An index maintained from batches of newly loaded lines.
-
-    Each batch is one folder ``<state>/batches/batch=<key>`` with the ``line_id`` of every line
-    it indexed and the postings delta ``(word, doc, tf)`` of those lines. A record in
-    ``<state>/done`` is written once the folder is complete; a batch with a record is never
-    applied again, one without is redone. Lines already indexed by an earlier batch are dropped
-    with an anti-join against the recorded ids, so a redelivery counts once. Keys must sort in
-    the order batches are applied, as ISO dates do. Every ``compact_every`` batches the newest
-    base and the later batches are merged by ``(word, doc)`` (ids by ``line_id``) into a new base
-    ``<state>/bases/upto=<key>``, so each step reads one base and a bounded number of batches.
+    """An index maintained from loads of new lines.
+
+    Each load is one folder ``<state>/batches/batch=<number>`` with the ``line_id`` of every line
+    it indexed and the postings those lines add, as ``(day, word, doc, tf)`` for every day of
+    ``read_at`` they came on. What is new is decided by ``line_id`` alone: lines indexed before are
+    dropped with an anti-join, so a redelivery counts once and a line that comes late, for a day
+    loaded long ago, is still counted.
+
+    A record in ``<state>/done`` is written once a folder is complete; a load without one is redone.
+    Every ``compact_every`` loads the newest base and the later loads are merged by ``(word, doc)``
+    (ids by ``line_id``) into a new base ``<state>/bases/upto=<number>``, so each step reads one base
+    and a bounded number of loads.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, files: DataFrame, compact_every: int = 16):
@@ -69,57 +72,53 @@ class IncrementalIndex:
         self.batches = self.done.of("batch")
         self.bases = self.done.of("base")
 
-    def applied(self) -> list[str]:
-        return list(self.batches)
-
-    def _tables(self, upto: str | None = None) -> DataFrame | None:
-        """The newest base and every batch applied after it, as one DataFrame."""
+    def _tables(self) -> DataFrame | None:
+        """The newest base and every load after it, as one DataFrame."""
         base = self.bases[-1] if self.bases else None
         paths = ([f"{self.state}/bases/upto={base}"] if base else []) + [
-            f"{self.state}/batches/batch={k}"
-            for k in self.batches
-            if (base is None or k > base) and (upto is None or k <= upto)
+            f"{self.state}/batches/batch={k}" for k in self._since_base()
         ]
         return self.spark.read.schema(STORED).parquet(*paths) if paths else None
 
-    def apply(self, key: str, lines: DataFrame) -> bool:
-        """Index the lines of one batch; returns False when the batch was applied before."""
-        if key in self.batches:
-            return False
-        if self.batches and key < self.batches[-1]:
-            raise ValueError(f"batch {key!r} sorts before the last applied batch {self.batches[-1]!r}")
-        new = cs.distinct_lines(lines.select("line_id", "file_id", "line"))
+    def _since_base(self) -> list[str]:
+        return [k for k in self.batches if not self.bases or k > self.bases[-1]]
+
+    def load(self, lines: DataFrame) -> int:
+        """Index those of ``lines(line_id, file_id, line, read_at)`` that are new; returns how many.
+
+        One pass over the new lines, whatever days they are of.
+        """
+        new = lines.select("line_id", "file_id", "line", "read_at")
         known = self._tables()
-        if known is not None:
-            new = new.join(known.filter(F.col("line_id").isNotNull()).select("line_id"), "line_id", "left_anti")
-        counted = new.join(self.visible, "file_id")
-        ids = counted.select("line_id", *_null_posting())
-        delta = ix.term_frequency(counted).select(F.lit(None).cast("bigint").alias("line_id"), "word", "doc", "tf")
-        ids.unionByName(delta).write.mode("overwrite").parquet(f"{self.state}/batches/batch={key}")
+        if known is not None:  # compare ids alone, then read the text of the few new lines
+            seen = known.filter(F.col("line_id").isNotNull()).select("line_id")
+            fresh = saved(lines.select("line_id").join(seen, "line_id", "left_anti").distinct(), "new-line-ids")
+            new = new.join(broadcast_if_small(fresh), "line_id", "left_semi")
+        new = cs.distinct_lines(new.join(self.visible, "file_id"), earliest_read=True)
+        new = new.withColumn("day", utc_day("read_at"))
+        words = ix.line_words(new, keep=("day", "doc")).groupBy("day", "word", "doc").agg(F.count(F.lit(1)).alias("tf"))
+        key = f"{len(self.batches) + 1:08d}"
+        path = f"{self.state}/batches/batch={key}"
+        _stored(new.select("line_id"), words).write.mode("overwrite").parquet(path)
         self.done.add("batch", key)
         self.batches.append(key)
-        base = self.bases[-1] if self.bases else None
-        since_base = sum(1 for k in self.batches if base is None or k > base)
-        if self.compact_every and since_base >= self.compact_every:
+        if self.compact_every and len(self._since_base()) >= self.compact_every:
             self.compact()
-        return True
+        return self.spark.read.schema(STORED).parquet(path).filter(F.col("line_id").isNotNull()).count()
 
     def compact(self) -> None:
-        """Merge the newest base and the later batches into a new base."""
+        """Merge the newest base and the later loads into a new base."""
         known = self._tables()
         if known is None or not self.batches:
             return
         upto = self.batches[-1]
-        ids = known.filter(F.col("line_id").isNotNull()).select("line_id").distinct()
-        merged = self.postings().select(F.lit(None).cast("bigint").alias("line_id"), "word", "doc", "tf")
-        ids.select("line_id", *_null_posting()).unionByName(merged).write.mode("overwrite").parquet(
-            f"{self.state}/bases/upto={upto}"
-        )
+        ids = known.filter(F.col("line_id").isNotNull()).select("line_id")
+        _stored(ids, self.postings()).write.mode("overwrite").parquet(f"{self.state}/bases/upto={upto}")
         self.done.add("base", upto)
         self.bases.append(upto)
 
     def postings(self) -> DataFrame:
-        """Current postings ``(word, doc, tf)``: newest base plus the batches after it."""
+        """Current postings ``(word, doc, tf)``: newest base plus the loads after it."""
         known = self._tables()
         if known is None:
             return self.spark.createDataFrame([], "word string, doc string, tf bigint")
@@ -127,9 +126,10 @@ class IncrementalIndex:
         return d.groupBy("word", "doc").agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
-def _null_posting() -> list:
-    """Empty posting columns for the rows that record an indexed line id."""
-    return [F.lit(None).cast(t).alias(c) for c, t in (("word", "string"), ("doc", "string"), ("tf", "bigint"))]
+def _stored(ids: DataFrame, postings: DataFrame) -> DataFrame:
+    """Line ids and postings as rows of one table; each row has either."""
+    empty = ids.sparkSession.createDataFrame([], STORED)
+    return empty.unionByName(ids, allowMissingColumns=True).unionByName(postings, allowMissingColumns=True)
 
 
 def file_generations(files: DataFrame) -> DataFrame:

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import index as ix
-from tessera.operators.corpus_stats import utc_day, utc_instant
 from tessera.plans.indexing import index
 from tessera.operators.maintenance import IncrementalIndex, parse_index_text, refresh_by_file_version
 from tessera.runtime import new_work_dir
@@ -17,28 +14,15 @@ from tessera.sources import corpus as cs
 
 
 def incremental_index(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Load the lines in daily batches by UTC day of ``read_at`` and keep the index current.
+    """Bring the index under ``state_dir`` up to date with the lines loaded since, day by day.
 
-    Each day's lines are read with a pushed-down filter on ``read_at``; batch keys are
-    ``day-<date>``. Passing the same
-    ``state_dir`` again resumes: days already applied are skipped.
+    Running it again with the same ``state_dir`` indexes only lines it has not seen, also those that
+    were added to days loaded before.
     """
-    lines = cs.read_table(spark, tables_dir, "corpus_lines")
-    files = cs.read_table(spark, tables_dir, "corpus_files")
-    state = state_dir or new_work_dir(spark, "incremental-index")
-    idx = IncrementalIndex(spark, state, files)
-    days = sorted(r["day"] for r in lines.select(utc_day("read_at").alias("day")).distinct().collect())
-    done = set(idx.applied())
-    for day in days:
-        key = f"day-{day.isoformat()}"
-        if key in done:
-            continue
-        start = datetime.combine(day, time(0), timezone.utc)
-        batch = lines.filter(
-            (F.col("read_at") >= utc_instant(start)) & (F.col("read_at") < utc_instant(start + timedelta(days=1)))
-        )
-        idx.apply(key, batch)
-    return ix.index_lines(ix.posting_lists(idx.postings()))
+    lines, files = (cs.read_table(spark, tables_dir, t) for t in ("corpus_lines", "corpus_files"))
+    maintained = IncrementalIndex(spark, state_dir or new_work_dir(spark, "incremental-index"), files)
+    maintained.load(lines)
+    return ix.index_lines(ix.posting_lists(maintained.postings()))
 
 
 def index_refresh_by_file_version(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

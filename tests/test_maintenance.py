@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -14,24 +15,44 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_batches_redeliveries_and_restart(spark, scratch):
+LINES = "line_id long, file_id long, line string, read_at timestamp"
+
+
+def _at(day, hour=0):
+    return datetime(2026, 1, day, hour)
+
+
+def test_loads_redeliveries_and_restart(spark, scratch):
     files = spark.createDataFrame(
         [(1, "a/d1.txt", 1), (2, "b/d1.txt", 1), (3, "c/.hidden", 1)], "file_id long, path string, version int"
     ).withColumn("listed_at", F.current_timestamp())
     lines = spark.createDataFrame(
-        [(10, 1, "x y"), (11, 2, "y"), (12, 3, "x"), (10, 1, "x y")], "line_id long, file_id long, line string"
+        [(10, 1, "x y", _at(1)), (11, 2, "y", _at(2)), (12, 3, "x", _at(2)), (10, 1, "x y", _at(3))], LINES
     )
     state = os.path.join(scratch, "state")
     idx = IncrementalIndex(spark, state, files, compact_every=2)
-    assert idx.apply("b1", lines.filter("line_id = 10"))
+    assert idx.load(lines.filter("line_id = 10")) == 1
     # a new run over the same state picks up where the first stopped
     idx2 = IncrementalIndex(spark, state, files, compact_every=2)
-    assert not idx2.apply("b1", lines.filter("line_id = 10"))
-    assert idx2.apply("b2", lines)  # redelivers line 10, adds 11 and a hidden line
-    assert idx2.apply("b3", lines.filter("line_id = 11"))
+    assert idx2.load(lines.filter("line_id = 10")) == 0
+    assert idx2.load(lines) == 1  # redelivers line 10, adds 11 and a hidden line
+    assert idx2.load(lines.filter("line_id = 11")) == 0
+    assert len(idx2.bases) == 2
     assert _rows(idx2.postings()) == [("x", "d1.txt", 1), ("y", "d1.txt", 2)]
 
 
+def test_late_lines_of_loaded_and_of_earlier_days_are_indexed(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/corpus_lines.parquet")
+    spark.read.parquet(f"{sf0001}/corpus_files.parquet").write.parquet(f"{scratch}/corpus_files.parquet")
+    state, table = f"{scratch}/state", f"{scratch}/corpus_lines.parquet"
+    late = (F.col("line_id") % 3 == 0) | (F.col("read_at") < lines.agg(F.expr("min(read_at) + INTERVAL 9 DAYS")).first()[0])
+    lines.filter(~late).write.parquet(table)
+    early = _rows(maintenance_jobs.incremental_index(spark, scratch, state))
+    lines.filter(late).write.mode("append").parquet(table)
+    got = _rows(maintenance_jobs.incremental_index(spark, scratch, state))
+    assert got == _rows(indexing.index(spark, sf0001)) and len(early) < len(got)
+
+
 def test_incremental_equals_full_rebuild(spark, sf0001):
     got = maintenance_jobs.incremental_index(spark, sf0001)
     assert _rows(got) == _rows(indexing.index(spark, sf0001))
@@ -66,18 +87,18 @@ def _files(spark):
     ).withColumn("listed_at", F.current_timestamp())
 
 
-def test_empty_batch_and_unrecorded_batch_are_redone(spark, scratch):
-    lines = spark.createDataFrame([(10, 1, "x y"), (11, 2, "y")], "line_id long, file_id long, line string")
+def test_empty_load_and_unrecorded_load_are_redone(spark, scratch):
+    lines = spark.createDataFrame([(10, 1, "x y", _at(1)), (11, 2, "y", _at(1, 5))], LINES)
     state = os.path.join(scratch, "state")
     idx = IncrementalIndex(spark, state, _files(spark))
-    assert idx.apply("b1", lines.filter("line_id = 10"))
-    assert idx.apply("b2", lines.filter("line_id = 10"))  # nothing new
-    assert IncrementalIndex(spark, state, _files(spark)).applied() == ["b1", "b2"]
-    # a stopped run left part of a batch and no record of its completion
-    lines.filter("false").selectExpr("line_id", "line word", "line doc", "line_id tf").write.parquet(f"{state}/batches/batch=b3")
+    assert idx.load(lines.filter("line_id = 10")) == 1
+    assert idx.load(lines.filter("line_id = 10")) == 0  # nothing new
     idx = IncrementalIndex(spark, state, _files(spark))
-    assert idx.apply("b3", lines)
-    assert _rows(idx.postings()) == [("x", "d1.txt", 1), ("y", "d1.txt", 1), ("y", "d2.txt", 1)]
+    assert len(idx.batches) == 2
+    # a stopped run left part of a load and no record of its completion
+    lines.selectExpr("line_id", "line word", "line doc", "line_id tf").write.parquet(f"{state}/batches/batch=00000003")
+    assert IncrementalIndex(spark, state, _files(spark)).load(lines) == 1
+    assert _rows(IncrementalIndex(spark, state, _files(spark)).postings()) == [("x", "d1.txt", 1), ("y", "d1.txt", 1), ("y", "d2.txt", 1)]
 
 
 def test_lower_version_listed_late_does_not_win(spark, scratch):

@@ -80,13 +80,13 @@ def test_resumed_job_keeps_its_result(spark, sf0001, scratch):
     assert first and first == again
 
 
-def test_sessions_are_corrected_by_late_lines(spark, sf0001, scratch):
+def test_sessions_are_corrected_by_late_lines(spark, sf001, scratch):
     staged = os.path.join(scratch, "in")
     os.makedirs(staged)
-    _stage(spark, sf0001, "line_feed", staged, 4, "arrived_at", visible=3)
+    _stage(spark, sf001, "line_feed", staged, 4, "arrived_at", visible=3)
     work = os.path.join(scratch, "work")
     early = _rows(stream_jobs.writing_sessions(spark, staged, work))
     os.link(os.path.join(staged, "later", "line_feed-004.parquet"), os.path.join(staged, "line_feed.parquet", "004.parquet"))
     late = _rows(stream_jobs.writing_sessions(spark, staged, work))
-    assert late == _rows(stream_jobs.writing_sessions(spark, sf0001)) and set(early) - set(late)
-    assert sum(r[3] for r in late) == read_table(spark, sf0001, "line_feed").count()
+    assert late == _rows(stream_jobs.writing_sessions(spark, sf001)) and set(early) - set(late)
+    assert sum(r[3] for r in late) == read_table(spark, sf001, "line_feed").count()
