@@ -137,3 +137,17 @@ def daily_vocabulary(lines: DataFrame) -> DataFrame:
     return per_day.join(new, "day", "left").select(
         "day", "n_lines", "n_tokens", F.coalesce("n_new_words", F.lit(0)).cast("bigint").alias("n_new_words")
     )
+
+
+def document_keywords(postings: DataFrame, k: int) -> DataFrame:
+    """(doc, rank, word, tf, weight): the ``k`` words that set each document apart.
+
+    A word weighs its count times ``ln(N / df)``, to six decimals, so one that all ``N`` documents
+    hold weighs nothing. Ties go to the lower word in UTF-16 order.
+    """
+    n = postings.agg(F.count_distinct("doc")).first()[0]
+    df = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    weight = F.round(F.col("tf") * F.log(F.lit(float(n)) / F.col("df")), 6)
+    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("weight"), utf16_key("word")))
+    weighed = postings.join(df, "word").select("doc", "word", "tf", weight.alias("weight"))
+    return weighed.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select("doc", "rank", "word", "tf", "weight")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import vectors as vx
 from tessera.functions.text import utf16_key
 from tessera.operators import clustering as cl
+from tessera.operators import density
 from tessera.operators.index import word_share_vectors
 from tessera.plans.indexing import corpus_postings
 from tessera.runtime import new_work_dir, row_count_at_most
@@ -236,6 +237,11 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, rounds int, n_used int, total double")
 
 
+def density_clusters(spark: SparkSession, tables_dir: str, reach: float = 8.0, least: int = 10) -> DataFrame:
+    """Points that lie densely together, with no number of clusters given; null marks noise."""
+    return density.density_clusters(_usable(spark, tables_dir), reach, least, DIM)
+
+
 def cluster_documents(spark: SparkSession, tables_dir: str, dim: int = 64, k: int = 8) -> DataFrame:
     """Documents grouped by the words they use: (doc, n_tokens, cid, dist2).
 

@@ -158,6 +158,18 @@ def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.phrase_search(_requests(spark, tables_dir), cs.load_delivered_lines(spark, tables_dir))
 
 
+def search_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents of each request, each with the line that fits the request best."""
+    requests, lines = _requests(spark, tables_dir), cs.load_delivered_lines(spark, tables_dir)
+    found = saved(search.requested_words_by_line(requests, lines), "requested-words")
+    return search.search_result_lines(requests, lines, found, 10)
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each document apart from the rest of the corpus."""
+    return st.document_keywords(saved(corpus_postings(spark, tables_dir), "postings"), 10)
+
+
 def df_when_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request word's document count as the index stood when it was asked for."""
     return search.df_when_asked(_requests(spark, tables_dir), cs.load_delivered_lines(spark, tables_dir))

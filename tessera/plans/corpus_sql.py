@@ -433,6 +433,42 @@ CODES = (
     "'string_agg', '')"
 )
 
+DOCUMENT_KEYWORDS_SQL = (
+    POSTINGS
+    + """, totals AS (SELECT count(DISTINCT doc)::DOUBLE AS n FROM postings),
+weighed AS (
+  SELECT doc, word, tf, round(tf * ln(n / count(*) OVER (PARTITION BY word)), 6) AS weight FROM postings, totals
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY weight DESC, """
+    + UTF16_KEY_OF_WORD
+    + """) AS rank FROM weighed
+)
+SELECT doc, rank::INTEGER AS rank, word, tf, weight FROM ranked WHERE rank <= 10"""
+)
+
+SEARCH_RESULT_LINES_SQL = (
+    POSTINGS
+    + REQUEST_WORDS
+    + """, results AS (
+  SELECT query_id, doc, row_number() OVER (PARTITION BY query_id ORDER BY matched DESC, score DESC, doc) AS rank
+  FROM matches
+), line_tokens AS (
+  SELECT line_id, doc, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS token FROM lines
+), line_words AS (
+  SELECT DISTINCT line_id, doc, """
+    + WORD_OF_TOKEN
+    + """ AS word FROM line_tokens
+), fitting AS (
+  SELECT r.query_id, r.rank, r.doc, w.line_id, count(*) AS matched
+  FROM results r JOIN request_words q USING (query_id) JOIN line_words w ON w.doc = r.doc AND w.word = q.word
+  WHERE r.rank <= 10 GROUP BY ALL
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id, rank ORDER BY matched DESC, line_id) AS place FROM fitting
+)
+SELECT b.query_id, b.rank::INTEGER AS rank, b.doc, b.line_id, b.matched::INTEGER AS matched, l.line
+FROM best b JOIN lines l USING (line_id) WHERE place = 1"""
+)
+
 BLOCKED_POSTINGS_SQL = (
     POSTINGS
     + """, docs AS (

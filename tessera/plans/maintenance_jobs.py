@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import index as ix
-from tessera.plans.indexing import index
+from tessera.plans.indexing import export_index, index
 from tessera.operators.maintenance import IncrementalIndex, parse_index_text, refresh_by_file_version
-from tessera.runtime import new_work_dir
+from tessera.runtime import new_work_dir, saved
 from tessera.sinks.index_text import read_index_text, write_index_text
 from tessera.sources import corpus as cs
 
@@ -45,3 +45,21 @@ def parse_index_lines(spark: SparkSession, tables_dir: str, n: int = 3, work: st
     return good.select("word", F.posexplode("postings").alias("i", "p")).select(
         "word", (F.col("i") + 1).cast("int").alias("pos"), F.col("p.doc").alias("doc"), F.col("p.tf").alias("tf")
     )
+
+
+def merge_index_exports(spark: SparkSession, exports: str, output: str, n: int = 1) -> DataFrame:
+    """Merge all index texts under ``exports``, at any depth, into one index of ``n`` shards.
+
+    Counts of a word in a document that several exports hold are added up; the original lines are not
+    needed. Writes the merged text to ``output``, which must not exist, and returns ``(word, df,
+    line)``. An export with a line that does not check out raises an error, as leaving it out would
+    lose words silently.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(exports).withColumnRenamed("value", "line")
+    parsed = saved(parse_index_text(text).select("word", "postings", "line", "reason"), "parsed-exports")
+    wrong = parsed.filter(F.col("reason").isNotNull()).first()
+    if wrong:
+        raise ValueError(f"{exports} holds an index line with {wrong['reason']}: {wrong['line'][:100]!r}")
+    each = parsed.select("word", F.explode("postings").alias("p")).select("word", "p.doc", "p.tf")
+    postings = each.groupBy("word", "doc").agg(F.sum("tf").alias("tf"))
+    return export_index(ix.index_lines(ix.posting_lists(postings)), output, n)

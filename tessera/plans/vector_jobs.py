@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import vectors as vx
 from tessera.operators import vectors as vo
+from tessera.operators.neighbours import near_neighbours
 from tessera.operators.corpus_stats import utc_day
 from tessera.runtime import new_work_dir
 from tessera.sinks.vector_text import read_vector_text, write_vector_text
@@ -139,3 +140,10 @@ def principal_axes(spark: SparkSession, tables_dir: str, dim: int = DIM) -> Data
     """The directions in which each dataset's points vary most, and how much each explains."""
     usable = vs.usable_points(_points(spark, tables_dir), dim, finite=True)
     return vo.principal_axes(usable, ["dataset"], "v", dim)
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str, k: int = 10, dim: int = 64) -> DataFrame:
+    """``k`` near neighbours of every stored embedding, of which a few may be missed."""
+    emb = read_table(spark, tables_dir, "embeddings")
+    usable = emb.filter(vx.is_usable("embedding", dim, finite=True))
+    return near_neighbours(usable.select("vec_id", vx.truncate("embedding", dim).alias("v")), k, dim)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.operators.maintenance import IncrementalIndex, parse_index_text, refresh_by_file_version
 from tessera.plans import corpus_analysis, indexing, maintenance_jobs
+from tessera.sinks.index_text import write_index_text
 
 
 def _rows(df):
@@ -118,3 +121,24 @@ def test_input_report_of_a_clean_corpus(spark, scratch):
     lines.write.parquet(f"{scratch}/corpus_lines.parquet")
     report = corpus_analysis.index_input_report(spark, scratch, f"{scratch}/quarantine").collect()
     assert len(report) == 6 and {r.n for r in report} == {0}
+
+
+def test_merged_exports_equal_one_index_over_all_lines(spark, sf0001, scratch):
+    postings = indexing.term_frequency(spark, sf0001)
+    exports = f"{scratch}/exports"
+    for i in range(3):  # every export has a third of each count; the first also has what is left over
+        share = F.floor(F.col("tf") / 3) + (F.col("tf") % 3 if i == 0 else 0)
+        part = postings.withColumn("tf", share.cast("long")).filter("tf > 0")
+        write_index_text(indexing.ix.index_lines(indexing.ix.posting_lists(part)), f"{exports}/run-{i}", i + 1)
+    got = maintenance_jobs.merge_index_exports(spark, exports, f"{scratch}/merged", 2)
+    assert _rows(got) == _rows(indexing.index(spark, sf0001))
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/merged").collect()) == sorted(r.line for r in got.collect())
+    with pytest.raises(AnalysisException):
+        maintenance_jobs.merge_index_exports(spark, exports, f"{scratch}/merged")
+
+
+def test_an_export_with_a_bad_line_is_not_merged(spark, scratch):
+    # one made-up line is deliberately wrong about its documents
+    spark.createDataFrame([("a\t: 1 : (d, 1)",), ("b\t: 2 : (d, 1)",)], "line string").write.text(f"{scratch}/exports")
+    with pytest.raises(ValueError, match="df_mismatch"):
+        maintenance_jobs.merge_index_exports(spark, f"{scratch}/exports", f"{scratch}/merged")
