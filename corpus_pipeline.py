@@ -38,8 +38,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token files of the mix, and each document's place in them."""
-    return jobs.encode_documents(docs)
+    """Token files of the mix in the order in which it was written, and each document's place in them.
+
+    ``docs`` is a stored table whose files follow each other by name, so a row's file and its place
+    there keep the mix's shards and its shuffle.
+    """
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return jobs.encode_documents(placed, order=("file", "row"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,11 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_documents(read_table(spark, tables_dir, "documents"))
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, order: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Token files of ``docs`` in the given order, and each document's place in them."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "token-files")
-    token_files.write_token_files(docs, path, tokenizer_json(), END_ID)
+    token_files.write_token_files(docs, path, tokenizer_json(), END_ID, order=order)
     return token_files.read_token_files(spark, path)
 
 

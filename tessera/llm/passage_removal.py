@@ -14,24 +14,31 @@ others, but the list of items found leaves the null out.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.llm.common import UPPER, slices
 from tessera.llm.wavelet import WaveletMatrix
+from tessera.runtime import new_work_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans(UPPER, UPPER.lower())
 WINDOW = 10
 SAMPLE_STEP = 16
 CHUNK_CHARS = 8_000_000
-BLOCK_BYTES = 16 << 20  # of test items that a task holds at once; more are searched in turns
+BLOCK_BYTES = 4 << 20  # of test items that a task holds at once; more are searched in turns
 
 
 def words_of(text: str | None) -> list[str]:
@@ -103,20 +110,29 @@ class PhraseSet:
 
     def __init__(self, items: list[tuple[int | None, str | None]], window: int):
         self.codes: dict[str, int] = {}
-        owners: dict[tuple[int, ...], set[int]] = {}
+        rows: dict[int, list[np.ndarray]] = {}
+        owners: dict[int, list[tuple[int | None, int]]] = {}
         for item, text in items:
             codes = [self.codes.setdefault(w, len(self.codes) + 2) for w in words_of(text)]
-            for i in range(max(1, len(codes) - window + 1) if codes else 0):
-                owners.setdefault(tuple(codes[i : i + window]), set()).add(item)
+            if codes:
+                size = min(len(codes), window)
+                rows.setdefault(size, []).append(sliding_window_view(np.array(codes, np.int32), size))
+                owners.setdefault(size, []).append((item, len(codes) - size + 1))
         self.phrases: dict[int, np.ndarray] = {}
-        self.owners: dict[int, list[set[int]]] = {}
-        for size in sorted({len(p) for p in owners}):
-            of_size = [p for p in owners if len(p) == size]
-            self.phrases[size] = np.array(of_size, np.int64)
-            self.owners[size] = [owners[p] for p in of_size]
-
-    def occurrences(self, docs: list[list[str]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list]]:
-        """(size, documents, first words, items of each occurrence) over a shard of documents."""
+        self.owners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in sorted(rows):
+            every = np.ascontiguousarray(np.concatenate(rows[size]))
+            keys = every.view(f"V{every.itemsize * size}").ravel()
+            _, first, phrase = np.unique(keys, return_index=True, return_inverse=True)
+            self.phrases[size] = every[first]
+            known = np.repeat([i is not None for i, _ in owners[size]], [n for _, n in owners[size]])
+            ids = np.repeat(np.array([i or 0 for i, _ in owners[size]], np.int64), [n for _, n in owners[size]])
+            order = np.lexsort((ids[known], phrase[known]))
+            starts = np.searchsorted(phrase[known][order], np.arange(len(first) + 1))
+            self.owners[size] = (starts, ids[known][order])
+
+    def occurrences(self, docs: list[list[str]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """(size, documents, first words, phrases) of all occurrences in a shard of documents."""
         if not self.phrases:
             return
         sizes = np.fromiter(map(len, docs), np.int64, len(docs)) + 1  # a separator before each
@@ -142,8 +158,47 @@ class PhraseSet:
             within = np.arange(len(found)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
             words = at[index.locate(first[found] + within)]
             of = np.searchsorted(starts, words, side="right") - 1
-            owners = self.owners[size]
-            yield size, of, words - starts[of] - 1, [owners[i] for i in found.tolist()]
+            yield size, of, words - starts[of] - 1, found
+
+    def items(self, size: int, phrase: int) -> np.ndarray:
+        """Ids of the items that hold a phrase."""
+        starts, ids = self.owners[size]
+        return ids[starts[phrase] : starts[phrase + 1]]
+
+
+class StoredPhrases:
+    """The phrases of all test items, in blocks of bounded size in the shared folder.
+
+    Only the files' names go to the tasks with their code. A task holds one block at a time and
+    keeps the last one, so where there is only one it is read once.
+    """
+
+    def __init__(self, items: DataFrame, window: int):
+        rows = items.select("item_id", "text").filter("text is not null").distinct()
+        total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(total // BLOCK_BYTES + 1))
+        blocks = rows.groupBy(block.alias("block")).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.column(0):
+                    phrases = PhraseSet([(i["item_id"], i["text"]) for i in row.as_py()], window)
+                    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(phrases)], pa.binary())], ["phrases"])
+
+        path = new_work_dir(items.sparkSession, "phrases")
+        blocks.select("items").mapInArrow(pack, "phrases binary").write.option("maxRecordsPerFile", 1).parquet(path)
+        self.files = sorted(items.sparkSession.read.schema("phrases binary").parquet(path).inputFiles())
+
+    def __iter__(self) -> Iterator[PhraseSet]:
+        return chain.from_iterable(map(_stored_block, self.files))
+
+
+@lru_cache(maxsize=1)
+def _stored_block(uri: str) -> list[PhraseSet]:
+    """The block in a file; there is none in that of an empty table."""
+    store, path = FileSystem.from_uri(uri)
+    with store.open_input_file(path) as source:
+        return [pickle.loads(b.as_py()) for b in pq.read_table(source).column(0)]
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -156,75 +211,44 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _search(texts: list[str | None], phrases: PhraseSet) -> Iterator[tuple[int, list, set]]:
+def _search(texts: list[str | None], blocks: Iterable[PhraseSet]) -> Iterator[tuple[int, list, set]]:
     """(number of words, merged word spans, items) of each text."""
     for a, b in slices([len(t or "") for t in texts], CHUNK_CHARS):
         docs = [words_of(t) for t in texts[a:b]]
         spans: dict[int, list] = {}
         items: dict[int, set] = {}
-        for size, of, at, owners in phrases.occurrences(docs):
-            for doc, word, own in zip(of.tolist(), at.tolist(), owners):
-                spans.setdefault(doc, []).append((word, word + size))
-                items.setdefault(doc, set()).update(own)
+        for phrases in blocks:
+            for size, of, at, found in phrases.occurrences(docs):
+                for doc, word, phrase in zip(of.tolist(), at.tolist(), found.tolist()):
+                    spans.setdefault(doc, []).append((word, word + size))
+                    items.setdefault(doc, set()).update(phrases.items(size, phrase).tolist())
         for i, words in enumerate(docs):
-            yield len(words), _merge(spans.get(i, [])), items.get(i, set()) - {None}
-
-
-def _phrase_blocks(items: DataFrame, window: int) -> Iterator[PhraseSet]:
-    """The test items in blocks of a bounded size; usually there is one."""
-    rows = items.select("item_id", "text").filter("text is not null")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // BLOCK_BYTES + 1
-    for block in range(blocks):
-        part = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else rows
-        yield PhraseSet([tuple(r) for r in part.collect()], window)
+            yield len(words), _merge(spans.get(i, [])), items.get(i, set())
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, n_words, spans, items): merged word spans of occurrences and the items found."""
-    schema = "doc_id long, text string, n_words long, spans array<struct<a:long,b:long>>, items array<long>"
-    kinds = pa.schema(
-        [
-            ("doc_id", pa.int64()),
-            ("text", pa.string()),
-            ("n_words", pa.int64()),
-            ("spans", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))),
-            ("items", pa.list_(pa.int64())),
-        ]
-    )
-    found = docs.select(
-        "doc_id",
-        "text",
-        F.lit(0).cast("long").alias("n_words"),
-        F.expr("cast(array() as array<struct<a:bigint,b:bigint>>)").alias("spans"),
-        F.expr("cast(array() as array<bigint>)").alias("items"),
-    )
-    sets = list(_phrase_blocks(items, window))
-    for turn, phrases in enumerate(sets):
-        last = turn == len(sets) - 1
-
-        def run(batches, phrases=phrases, last=last, first=turn == 0):
-            for batch in batches:
-                texts = batch.column(1).to_pylist()
-                counts, spans, owners = (list(c) for c in zip(*_search(texts, phrases))) if texts else ([], [], [])
-                if not first:
-                    earlier = batch.column(3).to_pylist()
-                    spans = [_merge([(s["a"], s["b"]) for s in e] + o) for e, o in zip(earlier, spans)]
-                    owners = [o.union(e) for e, o in zip(batch.column(4).to_pylist(), owners)]
-                columns = [
-                    batch.column(0).to_pylist(),
-                    [None] * len(texts) if last else texts,
-                    counts,
-                    [[{"a": a, "b": b} for a, b in s] for s in spans],
-                    [sorted(o) for o in owners],
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
-
-        found = found.mapInArrow(run, schema)
-    return found.drop("text")
-
-
-def cut_passages(texts: list[str | None], phrases: PhraseSet) -> list[str | None]:
+    schema = "doc_id long, n_words long, spans array<struct<a:long,b:long>>, items array<long>"
+    span = pa.struct([("a", pa.int64()), ("b", pa.int64())])
+    kinds = [pa.int64(), pa.int64(), pa.list_(span), pa.list_(pa.int64())]
+    blocks = StoredPhrases(items, window)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(_search(batch.column(1).to_pylist(), blocks))
+            columns = [
+                batch.column(0).to_pylist(),
+                [n for n, _, _ in found],
+                [[{"a": a, "b": b} for a, b in spans] for _, spans, _ in found],
+                [sorted(own) for _, _, own in found],
+            ]
+            names = ["doc_id", "n_words", "spans", "items"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+
+
+def cut_passages(texts: list[str | None], blocks: Iterable[PhraseSet]) -> list[str | None]:
     """New texts without any occurrence, None for texts that have none.
 
     A cut brings words together, so changed texts are searched again until nothing is found.
@@ -234,7 +258,7 @@ def cut_passages(texts: list[str | None], phrases: PhraseSet) -> list[str | None
     while left:
         changed = []
         current = [texts[i] if cut[i] is None else cut[i] for i in left]
-        for i, text, (_, spans, _) in zip(left, current, _search(current, phrases)):
+        for i, text, (_, spans, _) in zip(left, current, _search(current, blocks)):
             if spans:
                 cut[i] = _without(text, spans)
                 changed.append(i)
@@ -257,19 +281,18 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     Only documents with an occurrence change. Those left without a word go.
     """
     columns = docs.columns
-    for phrases in _phrase_blocks(items, window):
-
-        def run(batches, phrases=phrases):
-            for batch in batches:
-                cut = cut_passages(batch.column(0).to_pylist(), phrases)
-                yield pa.RecordBatch.from_arrays([pa.array(cut, pa.string()), batch.column(1)], ["cut", "row"])
-
-        rows = docs.select("text", F.struct("*").alias("row"))
-        found = rows.mapInArrow(run, rows.select(F.lit("").alias("cut"), "row").schema.simpleString()[7:-1])
-        has_word = F.regexp_like("cut", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
-        found = found.filter(F.col("cut").isNull() | has_word)
-        text = F.coalesce("cut", "row.text").alias("text")
-        size = F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(F.length("cut")) if "n_chars" in columns else None
-        new = {"text": text, "n_chars": size}
-        docs = found.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in columns])
-    return docs
+    blocks = StoredPhrases(items, window)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = cut_passages(batch.column(0).to_pylist(), blocks)
+            yield pa.RecordBatch.from_arrays([pa.array(cut, pa.string()), batch.column(1)], ["cut", "row"])
+
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = rows.mapInArrow(run, StructType([StructField("cut", StringType()), rows.schema["row"]]))
+    has_word = F.regexp_like("cut", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
+    found = found.filter(F.col("cut").isNull() | has_word)
+    new = {"text": F.coalesce("cut", "row.text")}
+    if "n_chars" in columns:
+        new["n_chars"] = F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(F.length("cut"))
+    return found.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in columns])

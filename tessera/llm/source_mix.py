@@ -1,7 +1,7 @@
 """Mixing sources to target weights with a splitting tree.
 
 Every source's documents lie in a fixed random order, cut into blocks of about ``BLOCK_WORDS``
-words. A source's target becomes an exact quota of blocks: whole passes over the source, then
+words, or more where that would make over ``MAX_BLOCKS``. A source's target becomes an exact quota of blocks: whole passes over the source, then
 its first blocks, the last of them in part. A binary tree over the output shards divides the
 quotas: at each node a multivariate hypergeometric draw decides how many blocks of each source
 go to the left half. Draws depend on the node alone, so each shard finds its own quota by
@@ -29,6 +29,7 @@ from tessera.llm.common import save
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 20_000
+MAX_BLOCKS = 100_000_000  # of all sources; larger inputs have larger blocks
 SHARD_WORDS = 1_000_000
 SEED = 42
 SPAN = 1 << 53  # places in a source's random order
@@ -130,6 +131,7 @@ def mix(docs: DataFrame, shard_words: int = SHARD_WORDS, block_words: int = BLOC
     goals = targets([r.size for r in sums])
     passes = [min(MAX_REPEATS, int(g // r.size)) if r.size else 0 for g, r in zip(goals, sums)]
     rest = [max(0.0, g - p * r.size) for g, p, r in zip(goals, passes, sums)]
+    block_words = max(block_words, ceil(sum(r.size for r in sums) / MAX_BLOCKS))
     blocks = [max(1, ceil(r.size / block_words)) for r in sums]
     plan_rows = [(i, r.source, r.size, g, p, x, b) for i, (r, g, p, x, b) in enumerate(zip(sums, goals, passes, rest, blocks))]
     plan = spark.createDataFrame(

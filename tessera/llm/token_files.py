@@ -3,7 +3,7 @@
 A shard is one row of a Parquet file: the document ids and lengths, and the bit-planes of the
 shard's token sequence. A plane stack answers token access, counting and occurrence lookup
 (see ``wavelet``) without a second copy of the ids. Documents lie in ascending id order over
-shards and inside them.
+shards and inside them, or in any other order asked for.
 
 Defined cases: a null or empty text is a document of the end id alone; null ids come first;
 repeated ids are kept as separate documents, next to each other; an empty table gives no shard.
@@ -14,15 +14,16 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import slices
@@ -37,6 +38,16 @@ SHARD_SCHEMA = (
 )
 
 
+@lru_cache(maxsize=1)
+def letters_with_marks() -> str:
+    """Letters that end in a mark once they are composed and lower-cased, such as dotted capital I.
+
+    A tokenizer may join that mark with the punctuation behind it.
+    """
+    letters = (c for c in map(chr, range(0x80, 0x30000)) if category(c)[0] in "LN")
+    return "".join(c for c in letters if category(normalize("NFC", c).lower()[-1])[0] not in "LN")
+
+
 class WordEncoder:
     """Encodes whole batches with a tokenizer that drops white space and lower-cases.
 
@@ -80,7 +91,9 @@ class WordEncoder:
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
         core = pc.ascii_rtrim(words.dictionary, ENDINGS)
-        core = pc.if_else(pc.match_substring_regex(core, r"[\pL\pN]$"), core, words.dictionary)
+        whole = pc.match_substring_regex(core, r"[\pL\pN]$")
+        whole = pc.and_not(whole, pc.match_substring_regex(core, f"[{letters_with_marks()}]$"))
+        core = pc.if_else(whole, core, words.dictionary)
         ended = np.flatnonzero(pc.not_equal(core, words.dictionary).to_numpy(zero_copy_only=False))
         tail = pc.extract_regex(words.dictionary.take(pa.array(ended)), f"(?P<end>[{re.escape(ENDINGS)}]+)$")
         tail = pc.struct_field(tail, 0).dictionary_encode()
@@ -110,12 +123,17 @@ def _strings(values: pa.Array) -> list[str]:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    path: str,
+    tokenizer_json: str,
+    end_id: int,
+    shard_tokens: int = SHARD_TOKENS,
+    order: Sequence[str | Column] = ("doc_id",),
 ) -> None:
     """Encode ``docs(doc_id, text)`` and write the shards as Parquet under ``path``.
 
-    Texts are range-partitioned by id before they are encoded, so the encoder runs once. A task
-    closes a shard at ``shard_tokens``, which bounds its memory whatever a range holds.
+    Texts are range-partitioned by ``order`` before they are encoded, so the encoder runs once. A
+    task closes a shard at ``shard_tokens``, which bounds its memory whatever a range holds.
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +169,8 @@ def write_token_files(
         if tokens:
             yield close()
 
-    ordered = (
-        docs.select("doc_id", "text")
-        .repartitionByRange("doc_id", F.xxhash64("text"))
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-    )
+    keys = [*order, F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
@@ -194,6 +209,42 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def token_occurrences(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """(doc_id, token, place): where each of ``tokens`` stands in the documents, counted from 0.
+
+    The places come from select queries on the stored bit-planes; no shard is decoded.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, doc_ids, lengths, planes in zip(*(c.to_pylist() for c in batch.columns)):
+                matrix, ends = WaveletMatrix(n, planes), np.cumsum(lengths)
+                for token in tokens:
+                    at = matrix.locate(token)
+                    doc = np.searchsorted(ends, at, side="right")
+                    places = at - (ends - lengths)[doc]
+                    ids = pa.array(doc_ids, pa.int64()).take(pa.array(doc))
+                    columns = [ids, pa.array(np.full(len(at), token)), pa.array(places)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "place"])
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "doc_ids", "lengths", "planes")
+    return shards.mapInArrow(find, "doc_id long, token long, place long")
+
+
+def token_counts(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """(token, n): how often each of ``tokens`` occurs, by ranks on the stored bit-planes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, planes in zip(*(c.to_pylist() for c in batch.columns)):
+                matrix = WaveletMatrix(n, planes)
+                found = [matrix.count(t) for t in tokens]
+                yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(found, pa.int64())], ["token", "n"])
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "planes")
+    return shards.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
 def _shard_starts(shards: DataFrame) -> DataFrame:
     """(part, seq, first): ids before each shard, summed inside groups of parts and over them."""
     sizes = shards.select("part", "seq", "n_tokens", (F.col("part") / 1000).cast("int").alias("span"))
