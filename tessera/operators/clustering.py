@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions import vectors as vx
-from tessera.runtime import row_count_at_most
+from tessera.runtime import broadcast_if_small, row_count_at_most, saved
 
 # Largest number of centre coordinates written into one plan pass as literals.
 MAX_LITERAL_VALUES = 65_536
@@ -34,6 +34,8 @@ MAX_LITERAL_VALUES = 65_536
 MAX_UNROLLED_VALUES = 256
 # Largest number of centres (over all groups) a job accepts into the driver.
 MAX_CENTERS = 1_000_000
+# Largest number of groups whose centres are broadcast to their points; more are shuffled.
+GROUP_ROWS = 50_000
 
 Center = tuple[int, list[float]]
 
@@ -331,6 +333,47 @@ def kmeans(
     return KMeansRun(centers, counts, rounds, previous, history, state_dir)
 
 
+def kmeans_by_group(
+    points: DataFrame, seeds: Sequence[Center], dim: int, group: str, *, max_iter: int = 20, tol: float = 1e-9, v: str = "v"
+) -> DataFrame:
+    """(group, cid, n, center, rounds): k-means within each group of points, all from the same seeds.
+
+    Rounds and their end are those of :func:`kmeans`; null is a group of its own. Centres stay in a
+    table with one row a group, which each round joins to the points, so any number of groups can be
+    clustered at once. Groups that have settled leave their points out of further rounds.
+    """
+    vx.check_dim(dim)
+    first = F.transform(_centers_array(sorted(seeds), dim), lambda c: F.struct(c["cid"].alias("cid"), c["c"].alias("c"), F.lit(0).cast("long").alias("n")))
+    cached = points.select(F.col(group).alias("grp"), v).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        state = cached.select("grp").distinct().select("grp", first.alias("centers"), F.lit(0).alias("rounds"), F.lit(False).alias("done"))
+        state = saved(state, "group-centres")
+        for r in range(1, max_iter + 1):
+            moving = state.filter("not done")
+            if moving.isEmpty():
+                break
+            own = broadcast_if_small(moving.select(F.col("grp").alias("own"), "centers"), GROUP_ROWS)
+            nearest = cached.join(own, F.col("grp").eqNullSafe(F.col("own"))).select("grp", v, _nearest_in_array(v, F.col("centers"))["cid"].alias("cid"))
+            sums = nearest.groupBy("grp", "cid").agg(F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"_s{i}") for i, x in enumerate(vx.elements(v, dim))])
+            mean = F.array(*[F.col(f"_s{i}") * (F.lit(1.0) / F.col("n")) for i in range(dim)])
+            new = sums.groupBy(F.col("grp").alias("own")).agg(F.map_from_entries(F.collect_list(F.struct("cid", F.struct(mean.alias("c"), "n")))).alias("new"))
+            both = moving.join(new, F.col("grp").eqNullSafe(F.col("own")))
+
+            def moved(c: Column) -> Column:
+                to = F.try_element_at("new", c["cid"])
+                return F.struct(c["cid"].alias("cid"), F.coalesce(to["c"], c["c"]).alias("c"), F.coalesce(to["n"], F.lit(0)).alias("n"))
+
+            both = both.select("grp", F.col("centers").alias("old"), F.transform("centers", moved).alias("centers"))
+            shift = F.array_max(F.zip_with("old", "centers", lambda a, b: vx.squared_distance(a["c"], b["c"], dim)))
+            both = both.select("grp", "centers", F.lit(r).alias("rounds"), (shift <= tol).alias("done"))
+            state = saved(state.filter("done").unionByName(both), "group-centres")
+        return state.select(F.col("grp").alias(group), "rounds", F.explode("centers").alias("_c")).select(
+            group, "_c.cid", "_c.n", F.col("_c.c").alias("center"), "rounds"
+        )
+    finally:
+        cached.unpersist()
+
+
 def _save_round(spark, state_dir, r, centers, counts, _unused, cost, shift, n_changed, done) -> None:
     rows = []
     for g, cs in centers.items():

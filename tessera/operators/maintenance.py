@@ -146,16 +146,20 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
 
     Generation g holds each path's g-th version. Applying it adds the postings of the new
     non-hidden versions and subtracts those of the versions they replace, merges the change
-    into the stored table by ``(word, doc)``, and deletes postings whose count reaches zero.
-    Each generation's table is written to ``<state>/gen=<g>``; a rerun skips generations
-    recorded as complete and writes the others anew.
+    into the stored table by ``(word, doc)``, and deletes postings whose count reaches zero. Words
+    are counted once for each file; generations only add and subtract these counts. Each
+    generation's table is written to ``<state>/gen=<g>``; a rerun skips generations recorded as
+    complete and writes the others anew.
     """
     done = CompletedSteps(spark, f"{state_dir.rstrip('/')}/done")
     complete = set(done.of("generation"))
     gens = file_generations(files).persist()
     try:
         n_gen = gens.agg(F.max("gen")).first()[0] or 0
-        text = cs.distinct_lines(lines.select("line_id", "file_id", "line"))
+        read = broadcast_if_small(gens.filter(~F.col("hidden")).select("file_id"))
+        text = cs.distinct_lines(lines.select("line_id", "file_id", "line").join(read, "file_id", "left_semi"))
+        by_file = ix.line_words(text, keep=("file_id",)).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("tf"))
+        by_file = saved(by_file, "words-by-file") if len(complete) < n_gen else None
         store = spark.createDataFrame([], "word string, doc string, tf bigint")
         for g in range(1, n_gen + 1):
             path = f"{state_dir.rstrip('/')}/gen={g}"
@@ -168,9 +172,8 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
                 .join(gens.filter(F.col("gen") == g).select("path"), "path", "left_semi")
                 .select("file_id", "doc")
             )
-            plus = ix.term_frequency(text.join(broadcast_if_small(new_v.select("file_id", "doc")), "file_id"))
-            minus = ix.term_frequency(text.join(broadcast_if_small(old_v), "file_id")).withColumn("tf", -F.col("tf"))
-            change = plus.unionByName(minus)
+            signs = new_v.select("file_id", "doc", F.lit(1).alias("sign")).unionByName(old_v.withColumn("sign", F.lit(-1)))
+            change = by_file.join(broadcast_if_small(signs), "file_id").select("word", "doc", (F.col("tf") * F.col("sign")).alias("tf"))
             merged = (
                 store.unionByName(change)
                 .groupBy("word", "doc")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,35 +40,14 @@ def df_quantiles(postings: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy: int
     ).select(F.col("z.q").alias("q"), F.col("z.df").cast("bigint").alias("df"), "max_df", "n_words")
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Frequent-items summary of one partition's words in at most ``counters`` counters.
-
-    Each Arrow batch is counted exactly, merged into the summary, and whenever the summary
-    exceeds ``counters`` entries every count is lowered by the (counters+1)-th largest and
-    non-positive ones are dropped. Each count then under-estimates its word by at most
-    n / (counters + 1) for the n words seen (mergeable summaries, Agarwal et al. 2012).
-    """
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["word"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    if len(summary):
-        yield pd.DataFrame({"word": summary.index.astype(str), "c": summary.to_numpy(dtype="int64")})
-
-
 def heavy_hitters(lines: DataFrame, k: int = 100, epsilon: float = 0.0001) -> DataFrame:
     """Approximately the ``k`` most frequent words, each with ``cf_est``.
 
-    One pass: every task summarizes its words in ceil(1/epsilon) counters, summaries are
-    summed per word (a shuffle of at most that many rows per task), and the ``k`` largest
-    sums are kept. Summed per-task errors stay within epsilon times the token total, so
-    every word above the k-th count by more than that is reported.
+    One pass: every task keeps a sketch of frequent items, and only sketches are merged. A sketch of
+    ``m`` counters is off by at most 3.5 / m of all words, so ``m`` follows from ``epsilon``: no
+    estimate is further off than that share, and no word is missed that is more frequent than the
+    k-th by more.
     """
-    counters = int(-(-1 // epsilon))
-    words = line_words(lines, keep=())
-    summaries = words.mapInPandas(lambda it: _misra_gries(it, counters), "word string, c long")
-    merged = summaries.groupBy("word").agg(F.sum("c").cast("bigint").alias("cf_est"))
-    return merged.orderBy(F.col("cf_est").desc(), F.col("word")).limit(k)
+    counters = min(1_000_000, max(k, ceil(3.5 / epsilon)))
+    top = line_words(lines, keep=()).agg(F.expr(f"approx_top_k(word, {int(k)}, {counters})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").alias("cf_est"))

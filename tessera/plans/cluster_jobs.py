@@ -18,7 +18,7 @@ from tessera.operators import clustering as cl
 from tessera.operators import density
 from tessera.operators.index import word_share_vectors
 from tessera.plans.indexing import corpus_postings
-from tessera.runtime import new_work_dir, row_count_at_most
+from tessera.runtime import new_work_dir
 from tessera.sinks.vector_text import write_vector_text
 from tessera.sources import vectors as vs
 from tessera.sources.corpus import read_table
@@ -133,19 +133,8 @@ def kmeans_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means within each dataset, all runs from the same seeds, in one pass per round."""
-    points = _usable(spark, tables_dir)
-    seeds = _seeds(spark, tables_dir)
-    # one set of centres per group lives in the driver, so the group count is checked first
-    groups_df = points.select("dataset").distinct()
-    limit = max(1, cl.MAX_CENTERS // max(1, len(seeds)))
-    if row_count_at_most(groups_df, limit) is None:
-        raise ValueError("too many groups for per-group k-means in one job")
-    groups = [r["dataset"] for r in groups_df.collect()]
-    run = _run(spark, points, {g: seeds for g in groups}, group="dataset")
-    state = spark.read.parquet(run.state_dir)
-    last = state.groupBy("grp").agg(F.max("r").alias("last_r")).withColumnRenamed("grp", "last_grp")
-    rows = state.join(last, F.col("grp").eqNullSafe(F.col("last_grp")) & (F.col("r") == F.col("last_r")))
-    return rows.select(F.col("grp").alias("dataset"), "cid", F.col("n").cast("bigint").alias("n"), "center")
+    runs = cl.kmeans_by_group(_usable(spark, tables_dir), _seeds(spark, tables_dir), DIM, "dataset", max_iter=MAX_ITER, tol=TOL)
+    return runs.drop("rounds")
 
 
 def cluster_dataset_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

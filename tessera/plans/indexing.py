@@ -113,11 +113,12 @@ def write_index(spark: SparkSession, tables_dir: str, n: int = 3, output: str |
 def table_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index a document table; the decimal ``doc_id`` is the document name.
 
-    The table is read with only its two needed columns. A single large row group would put
-    the whole table in one task, so rows are spread before tokenizing.
+    The table is read with only its two needed columns. Where few large row groups would leave most
+    cores without work, rows are spread before tokenizing; otherwise texts are never shuffled.
     """
     docs = cs.read_table(spark, tables_dir, "documents").select(
         F.col("doc_id").cast("string").alias("doc"), F.col("text").alias("line")
     )
-    docs = docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if docs.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        docs = docs.repartition(spark.sparkContext.defaultParallelism)
     return ix.index_lines(ix.posting_lists(ix.term_frequency(docs)))

@@ -124,9 +124,9 @@ def vector_export_roundtrip(spark: SparkSession, tables_dir: str, dim: int = DIM
     back = back.select(
         F.element_at(vs.vector_fields("line"), dim + 1).cast("bigint").alias("point_id"), "v", "field"
     )
-    orig = vo.unpack(usable, "point_id", "v", dim)
-    read = back.select("point_id", F.posexplode("v").alias("pos", "y"))
-    return orig.join(read, ["point_id", "pos"], "left").select("point_id", "pos", "x", "y")
+    both = usable.select("point_id", F.col("v").alias("x")).join(back.select("point_id", F.col("v").alias("y")), "point_id", "left")
+    pairs = both.select("point_id", "y", F.posexplode("x").alias("pos", "x"))
+    return pairs.select("point_id", "pos", "x", F.get("y", F.col("pos")).alias("y"))
 
 
 def dataset_drift(spark: SparkSession, tables_dir: str, dim: int = DIM) -> DataFrame:

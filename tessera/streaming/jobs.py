@@ -46,32 +46,26 @@ def read_postings(spark: SparkSession, work: str) -> DataFrame:
 
 
 def daily_counts_stream(lines_stream: DataFrame, files: DataFrame, work: str) -> None:
-    """Per micro-batch, per-day partial counts; documents are kept per day to count once."""
+    """Per micro-batch partial counts by day and document."""
     lines = counted_lines(lines_stream, files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.withColumn("day", utc_day("read_at")).groupBy("day").agg(
+        # One row for each day and document; the lines are read, deduplicated and counted once.
+        per_doc = batch.groupBy(utc_day("read_at").alias("day"), "doc").agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(F.col("line").isNull()).alias("n_null"),
             F.sum(token_count("line")).cast("bigint").alias("n_tokens"),
         )
-        docs = batch.select(utc_day("read_at").alias("day"), "doc").distinct()
-        batch_output(f"{work}/counts")(per_day, batch_id)
-        batch_output(f"{work}/docs")(docs, batch_id)
+        batch_output(f"{work}/counts")(per_doc, batch_id)
 
     run_until_done(lines, write, f"{work}/checkpoint")
 
 
 def read_daily_counts(spark: SparkSession, work: str) -> DataFrame:
-    counts = read_batches(spark, f"{work}/counts", "day date, n_lines bigint, n_null bigint, n_tokens bigint")
-    docs = read_batches(spark, f"{work}/docs", "day date, doc string")
-    per_day = counts.groupBy("day").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_null", "n_tokens")]
-    )
-    n_docs = docs.groupBy("day").agg(F.count_distinct("doc").alias("n_docs"))
-    return per_day.join(n_docs, "day", "left").select(
-        "day", "n_lines", "n_null", "n_tokens", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs")
-    )
+    counts = read_batches(spark, f"{work}/counts", "day date, doc string, n_lines bigint, n_null bigint, n_tokens bigint")
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_null", "n_tokens")]
+    per_doc = counts.groupBy("day", "doc").agg(*sums)
+    return per_doc.groupBy("day").agg(*sums, F.count(F.lit(1)).alias("n_docs"))
 
 
 def hourly_counts_stream(lines_stream: DataFrame, work: str, *, delay: str = "1 day") -> None:
