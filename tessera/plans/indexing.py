@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import index as ix
-from tessera.runtime import new_work_dir
+from tessera.runtime import new_work_dir, spread
 from tessera.sinks.index_text import write_index_text
 from tessera.sources import corpus as cs
 
@@ -119,6 +119,4 @@ def table_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = cs.read_table(spark, tables_dir, "documents").select(
         F.col("doc_id").cast("string").alias("doc"), F.col("text").alias("line")
     )
-    if docs.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        docs = docs.repartition(spark.sparkContext.defaultParallelism)
-    return ix.index_lines(ix.posting_lists(ix.term_frequency(docs)))
+    return ix.index_lines(ix.posting_lists(ix.term_frequency(spread(docs))))

@@ -46,6 +46,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal the rows of a table just read to all cores where its files would leave most without work.
+
+    Large tables have a scan task for every core anyway and are returned unchanged.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     """Number of rows of ``df`` if it is at most ``limit``, else None; reads at most limit+1."""
     n = df.limit(limit + 1).count()

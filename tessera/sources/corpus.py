@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import broadcast_if_small
+from tessera.runtime import broadcast_if_small, spread
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,7 +82,8 @@ def distinct_lines(lines: DataFrame, *, earliest_read: bool = False) -> DataFram
 
 
 def load_delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivered_lines(*(read_table(spark, tables_dir, t) for t in ("corpus_lines", "corpus_files")))
+    lines, files = (read_table(spark, tables_dir, t) for t in ("corpus_lines", "corpus_files"))
+    return delivered_lines(spread(lines.select("line_id", "file_id", "line", "read_at")), files)
 
 
 def load_indexed_lines(spark: SparkSession, tables_dir: str, *, earliest_read: bool = False) -> DataFrame:
