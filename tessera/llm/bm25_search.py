@@ -5,11 +5,11 @@ hash, the documents and counts. Document frequencies, the number of documents an
 length are taken over all shards, so a score does not depend on the shard, and merging the
 shards' best documents gives exactly the best of all.
 
-Inside a shard a search follows the idea of WAND on whole lists at once. The rare words'
-lists give first documents, whose full scores set a threshold. Frequent words whose largest
-contributions together stay below the threshold cannot lift a document into the result alone:
-their lists are skipped, and they are looked up only for documents whose score so far, plus the
-words' maxima in the document's block, reaches the threshold.
+Inside a shard the pruning is that of block-max WAND, done for many queries at once. Documents lie
+in blocks, and each block keeps the largest contribution of every frequent word. The rare words'
+lists are summed first; k documents that they favour get their full scores, whose least is a
+threshold that the result must reach. A block is scored for those queries only whose rare scores
+and maxima together can reach it, so no document of the result is lost.
 
 A query is a text; each of its different words counts once. Defined cases: null and empty texts
 find nothing and are never found; equal scores are ordered by document id; repeated documents
@@ -24,6 +24,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,15 @@ from tessera.llm.common import different_words, save, slices
 
 K1, B = 1.2, 0.75
 SHARD_POSTINGS = 8_000_000
-FREQUENT = 256  # words of a shard that can be looked up by document
-BLOCK = 64  # documents
+SHARD_DOCS = 32_768
+FREQUENT = 256  # words of a shard whose contributions stand in a table by document
+BLOCK = 128  # documents
+EXAMPLES = 32  # documents that the others of a shard are compared with to order them
 CHUNK_BYTES = 8_000_000
-QUERY_BLOCK_WORDS = 2_000_000  # words of the queries that a task holds at once
+QUERY_BATCH = 1024
+SCORES_HELD = 1_000_000  # scores of a batch of queries that a task holds at once
 DIGITS = 6  # sums in another order differ far below this
-SLACK = 0.01  # more than single precision loses in a sum
+SLACK = 1e-4  # share of a score, more than single precision loses in a sum
 
 SHARD_SCHEMA = (
     "doc_ids array<bigint>, lengths binary, words binary, offsets binary, docs binary, counts binary, n_words long"
@@ -50,7 +55,7 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 
 def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
-    """One row per shard of ``docs(doc_id, text)``; a task closes a shard at ``shard_postings``."""
+    """One row per shard of ``docs(doc_id, text)``; a task closes a shard at ``shard_postings`` or ``SHARD_DOCS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list = []
@@ -79,7 +84,7 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFr
                 words.append(_hashes(known)[word])
                 counts.append(count.astype(np.int32))
                 held += len(word)
-                if held >= shard_postings:
+                if held >= shard_postings or len(ids) >= SHARD_DOCS:
                     yield close()
                     held, ids = 0, []
                     lengths, docs_, words, counts = [], [], [], []
@@ -118,46 +123,68 @@ def _weighted_queries(queries: DataFrame, index: DataFrame, n_docs: int) -> Data
 
 
 @dataclass
-class QueryBlock:
+class Queries:
+    """A batch of queries: word hashes and weights of all, those of query ``i`` ending at ``ends[i]``."""
+
     ids: np.ndarray
     ends: np.ndarray
     words: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def collect(cls, rows: DataFrame) -> QueryBlock:
-        table = rows.toArrow().combine_chunks()
-        words = table.column("words").combine_chunks()
-        return cls(
-            table.column("query_id").to_numpy(),
-            np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False)),
-            words.flatten().to_numpy().view(np.uint64),
-            table.column("weights").combine_chunks().flatten().to_numpy(),
-        )
+    def read(cls, files: list[str]) -> Iterator[Queries]:
+        """Batches of the saved queries; tasks read them from the shared folder themselves."""
+        for uri in files:
+            store, path = FileSystem.from_uri(uri)
+            with store.open_input_file(path) as f:
+                for batch in pq.ParquetFile(f).iter_batches(QUERY_BATCH, columns=["query_id", "words", "weights"]):
+                    words = batch.column(1)
+                    yield cls(
+                        batch.column(0).to_numpy(),
+                        np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False)),
+                        words.flatten().to_numpy().view(np.uint64),
+                        batch.column(2).flatten().to_numpy(),
+                    )
 
 
 class Shard:
-    """Postings of a shard with their score contributions, still without the words' weights."""
+    """Postings of a shard with their score contributions, still without the words' weights.
+
+    The contributions of frequent words also stand in a table of documents by words. Documents
+    are put in an order that brings those with the same frequent words together, so that the
+    maxima of a block stay close to what its documents reach.
+    """
 
     def __init__(self, row: dict, mean_length: float):
-        self.doc_ids = np.array([-1 if i is None else i for i in row["doc_ids"]], np.int64)
-        self.n = len(self.doc_ids)
+        ids = np.array([-1 if i is None else i for i in row["doc_ids"]], np.int64)
+        self.n = len(ids)
         self.words = np.frombuffer(row["words"], np.uint64)
         self.offsets = np.frombuffer(row["offsets"], np.int64)
-        self.docs = np.frombuffer(row["docs"], np.int32)
-        counts = np.frombuffer(row["counts"], np.int32)
-        norm = K1 * (1 - B + B * np.frombuffer(row["lengths"], np.int32) / mean_length)
-        self.parts = ((K1 + 1) * counts / (counts + norm[self.docs])).astype(np.float32)
-        self.most = np.maximum.reduceat(self.parts, self.offsets[:-1])
+        docs, counts, lengths = (np.frombuffer(row[c], np.int32) for c in ("docs", "counts", "lengths"))
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        self.parts = ((K1 + 1) * counts / (counts + norm[docs])).astype(np.float32)
         sizes = np.diff(self.offsets)
         frequent = np.argsort(-sizes, kind="stable")[:FREQUENT]
         self.column = np.full(len(sizes), -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
-        self.table = np.zeros((self.n + -self.n % BLOCK, len(frequent)), np.float32)
+        table = np.zeros((self.n, len(frequent)), np.float32)
         for i, word in enumerate(frequent):
             a, b = self.offsets[word : word + 2]
-            self.table[self.docs[a:b], i] = self.parts[a:b]
-        self.block_most = self.table.reshape(-1, BLOCK, len(frequent)).max(axis=1)
+            table[docs[a:b], i] = self.parts[a:b]
+        order = self._order(table, np.log(1 + self.n / sizes[frequent]).astype(np.float32), lengths)
+        self.doc_ids = ids[order]
+        self.docs = np.argsort(order)[docs]
+        self.blocks = -(-self.n // BLOCK)
+        self.table = np.zeros((self.blocks * BLOCK, len(frequent)), np.float32)
+        self.table[: self.n] = table[order]
+        self.block_most = self.table.reshape(self.blocks, BLOCK, -1).max(axis=1)
+
+    @staticmethod
+    def _order(table: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Documents by the one of a few spread examples that they are most like, then by length."""
+        examples = table[np.linspace(0, len(table) - 1, EXAMPLES).astype(int)] * weights**2
+        examples /= np.linalg.norm(examples, axis=1, keepdims=True) + 1e-9
+        return np.lexsort((lengths, (table @ examples.T).argmax(axis=1)))
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Places of word hashes, -1 for words that the shard does not hold."""
@@ -170,58 +197,77 @@ class Shard:
         sizes = self.offsets[places + 1] - first
         done = np.cumsum(sizes)
         at = np.repeat(first - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)
-        return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), self.n).astype(np.float64)
-
-    def top(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents and their scores, best first."""
-        columns = self.column[places]
-        rare = columns < 0
-        scores = self._sum(places[rare], weights[rare])
-        columns, places, weights = columns[~rare], places[~rare], weights[~rare]
-        spread = np.zeros(self.table.shape[1], np.float32)  # weight of each frequent word
-        spread[columns] = weights
-        threshold = 0.0
-        if self.n > k:
-            first = np.argpartition(scores, -k)[-k:]
-            threshold = float((scores[first] + self.table[first] @ spread).min()) - SLACK
-        most = self.most[places] * weights
-        order = np.argsort(most)
-        read = order[np.searchsorted(np.cumsum(most[order]), threshold) :]
-        scores += self._sum(places[read], weights[read])
-        spread[columns[read]] = 0
-        bound = np.repeat(self.block_most @ spread, BLOCK)[: self.n] + scores
-        docs = np.flatnonzero((bound >= threshold) & (bound > 0))
-        near = scores[docs] + self.table[docs] @ spread
-        if len(docs) > k:
-            docs = docs[near >= np.partition(near, -k)[-k] - SLACK]
+        return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), self.blocks * BLOCK)
+
+    def top(self, queries: Queries, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(query ids, document ids, scores) of the k best documents of every query, by parts."""
+        places = self.find(queries.words)
+        step = max(1, SCORES_HELD // len(self.table))
+        for a in range(0, len(queries.ids), step):
+            ends = queries.ends[a : a + step]
+            rare = np.empty((len(ends), len(self.table)))
+            spread = np.zeros((len(ends), self.table.shape[1]))  # weights of the frequent words
+            start = queries.ends[a - 1] if a else 0
+            for i, end in enumerate(ends):
+                at, weights = places[start:end], queries.weights[start:end]
+                at, weights = at[at >= 0], weights[at >= 0]
+                columns = self.column[at]
+                spread[i, columns[columns >= 0]] = weights[columns >= 0]
+                rare[i] = self._sum(at[columns < 0], weights[columns < 0])
+                start = end
+            query, doc, score = self._best(rare, spread, k)
+            yield queries.ids[a + query], self.doc_ids[doc], score
+
+    def _best(self, rare: np.ndarray, spread: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best documents by ``rare`` scores and the frequent words' weights, skipping blocks."""
+        every, light = np.arange(len(rare))[:, None], spread.astype(np.float32)
+        by_block = rare.reshape(len(rare), self.blocks, BLOCK)
+        most = by_block.max(axis=2)
+        floor = np.zeros(len(rare))
+        if self.blocks >= k:
+            # k documents of different blocks: the k-th best of all scores at least as much as the least.
+            blocks = np.argpartition(most, -k, axis=1)[:, -k:]
+            first = blocks * BLOCK + by_block[every, blocks].argmax(axis=2)
+            floor = (rare[every, first] + np.einsum("qkf,qf->qk", self.table[first], light)).min(axis=1)
+            floor -= SLACK * (1 + floor)
+        bound = most + light @ self.block_most.T
+        reached = (bound >= floor[:, None]) & (bound > 0)
+        found = []
+        for block in range(self.blocks):
+            asked = np.flatnonzero(reached[:, block])
+            if len(asked):
+                scores = by_block[asked, block] + light[asked] @ self.table[block * BLOCK : (block + 1) * BLOCK].T
+                row, doc = np.nonzero((scores >= floor[asked, None]) & (scores > 0))
+                found.append((asked[row], block * BLOCK + doc, scores[row, doc]))
+        if not found:
+            return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        query, doc, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((-score, query))
+        query, doc, score = query[order], doc[order], score[order]
+        last = np.minimum(np.searchsorted(query, query) + k, np.searchsorted(query, query, "right")) - 1
+        near = score >= score[last] - SLACK * (1 + score[last])
+        query, doc = query[near], doc[near]
         # The few that remain are summed again in full precision.
-        exact = np.round(scores[docs] + self.table[docs].astype(np.float64) @ self._full(spread, columns, weights), DIGITS)
-        best = np.lexsort((self.doc_ids[docs], -exact))[:k]
-        best = best[exact[best] > 0]
-        return docs[best], exact[best]
+        score = np.empty(len(query))
+        for a in range(0, len(query), QUERY_BATCH):
+            q, d = query[a : a + QUERY_BATCH], doc[a : a + QUERY_BATCH]
+            score[a : a + QUERY_BATCH] = np.round(rare[q, d] + np.einsum("rf,rf->r", self.table[d], spread[q]), DIGITS)
+        order = np.lexsort((self.doc_ids[doc], -score, query))
+        query, doc, score = query[order], doc[order], score[order]
+        best = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (score > 0)
+        return query[best], doc[best], score[best]
 
-    @staticmethod
-    def _full(spread: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        full = np.zeros(len(spread))
-        full[columns] = weights
-        return np.where(spread > 0, full, 0)
 
+def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
+    files = sorted(queries.inputFiles())
 
-def _search_shards(index: DataFrame, block: QueryBlock, mean_length: float, k: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = Shard(batch.slice(i, 1).to_pylist()[0], mean_length)
-                places = shard.find(block.words)
-                found, start = [], 0
-                for query, end in zip(block.ids, block.ends):
-                    held = places[start:end] >= 0
-                    docs, scores = shard.top(places[start:end][held], block.weights[start:end][held], k)
-                    found.append((np.full(len(docs), query), shard.doc_ids[docs], scores))
-                    start = end
-                if found:
-                    columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
+                for part in Queries.read(files):
+                    for columns in shard.top(part, k):
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "doc_id", "score"])
 
     return index.mapInArrow(run, "query_id long, doc_id long, score double")
 
@@ -229,19 +275,14 @@ def _search_shards(index: DataFrame, block: QueryBlock, mean_length: float, k: i
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, doc_id, score): the k best of ``docs(doc_id, text)`` for each query.
 
-    ``queries(query_id, text)`` may be a large table: it is searched in blocks of a bounded
-    number of words, each against all shards.
+    ``queries(query_id, text)`` may be a large table: it is saved in the shared work folder, and
+    the task that holds a shard reads it from there in batches.
     """
     docs = docs.filter("doc_id is not null")
     index = build_index(docs)
     totals = index.agg(F.sum(F.size("doc_ids")).alias("docs"), F.sum("n_words").alias("words")).first()
     n_docs, n_words = totals.docs or 0, totals.words or 0
     asked = save(_weighted_queries(queries, index, n_docs), "search-queries")
-    blocks = (asked.agg(F.sum(F.size("words"))).first()[0] or 0) // QUERY_BLOCK_WORDS + 1
-    found = None
-    for i in range(blocks):
-        block = QueryBlock.collect(asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == i))
-        best = save(_search_shards(index, block, n_words / max(1, n_docs), k), "shard-results")
-        found = best if found is None else found.unionByName(best)
+    found = save(_search_shards(index, asked, n_words / max(1, n_docs), k), "shard-results")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
