@@ -34,12 +34,13 @@ from tessera.llm.common import different_words, save, slices
 K1, B = 1.2, 0.75
 SHARD_POSTINGS = 8_000_000
 SHARD_DOCS = 32_768
-FREQUENT = 256  # words of a shard whose contributions stand in a table by document
+FREQUENT = 512  # words of a shard whose contributions stand in a table by document
 BLOCK = 128  # documents
 EXAMPLES = 32  # documents that the others of a shard are compared with to order them
 CHUNK_BYTES = 8_000_000
 QUERY_BATCH = 1024
 SCORES_HELD = 1_000_000  # scores of a batch of queries that a task holds at once
+TINY = 1e-12  # below any score but none
 DIGITS = 6  # sums in another order differ far below this
 SLACK = 1e-4  # share of a score, more than single precision loses in a sum
 
@@ -232,16 +233,21 @@ class Shard:
             floor -= SLACK * (1 + floor)
         bound = most + light @ self.block_most.T
         reached = (bound >= floor[:, None]) & (bound > 0)
-        found = []
+        found, best = [], np.zeros((len(rare), self.blocks))
         for block in range(self.blocks):
             asked = np.flatnonzero(reached[:, block])
             if len(asked):
                 scores = by_block[asked, block] + light[asked] @ self.table[block * BLOCK : (block + 1) * BLOCK].T
-                row, doc = np.nonzero((scores >= floor[asked, None]) & (scores > 0))
+                best[asked, block] = scores.max(axis=1)
+                row, doc = np.nonzero(scores >= np.maximum(floor[asked, None], TINY))
                 found.append((asked[row], block * BLOCK + doc, scores[row, doc]))
         if not found:
             return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         query, doc, score = map(np.concatenate, zip(*found))
+        if self.blocks >= k:  # now with all scores known
+            floor = np.partition(best, -k, axis=1)[:, -k]
+            near = score >= (floor - SLACK * (1 + floor))[query]
+            query, doc, score = query[near], doc[near], score[near]
         order = np.lexsort((-score, query))
         query, doc, score = query[order], doc[order], score[order]
         last = np.minimum(np.searchsorted(query, query) + k, np.searchsorted(query, query, "right")) - 1
@@ -254,8 +260,8 @@ class Shard:
             score[a : a + QUERY_BATCH] = np.round(rare[q, d] + np.einsum("rf,rf->r", self.table[d], spread[q]), DIGITS)
         order = np.lexsort((self.doc_ids[doc], -score, query))
         query, doc, score = query[order], doc[order], score[order]
-        best = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (score > 0)
-        return query[best], doc[best], score[best]
+        first = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (score > 0)
+        return query[first], doc[first], score[first]
 
 
 def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
