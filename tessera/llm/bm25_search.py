@@ -8,8 +8,9 @@ shards' best documents gives exactly the best of all.
 Inside a shard the pruning is that of block-max WAND, done for many queries at once. Documents lie
 in blocks, and each block keeps the largest contribution of every frequent word. The rare words'
 lists are summed first; k documents that they favour get their full scores, whose least is a
-threshold that the result must reach. A block is scored for those queries only whose rare scores
-and maxima together can reach it, so no document of the result is lost.
+threshold that the result must reach, as is the k-th best score of the shards before. A block is
+scored for those queries only whose rare scores and maxima together can reach it, so no document
+of the result is lost.
 
 A query is a text; each of its different words counts once. Defined cases: null and empty texts
 find nothing and are never found; equal scores are ordered by document id; repeated documents
@@ -38,7 +39,10 @@ FREQUENT = 512  # words of a shard whose contributions stand in a table by docum
 BLOCK = 128  # documents
 EXAMPLES = 32  # documents that the others of a shard are compared with to order them
 CHUNK_BYTES = 8_000_000
-QUERY_BATCH = 1024
+GROUP_FILES = 64  # files of shards that a task goes through
+TASK_QUERIES = 4096
+LEAST_QUERIES = 256  # least number of queries worth a task
+ROWS_HELD = 1024  # rows of the table that are copied at once
 SCORES_HELD = 1_000_000  # scores of a batch of queries that a task holds at once
 TINY = 1e-12  # below any score but none
 DIGITS = 6  # sums in another order differ far below this
@@ -133,19 +137,23 @@ class Queries:
     weights: np.ndarray
 
     @classmethod
-    def read(cls, files: list[str]) -> Iterator[Queries]:
-        """Batches of the saved queries; tasks read them from the shared folder themselves."""
-        for uri in files:
-            store, path = FileSystem.from_uri(uri)
-            with store.open_input_file(path) as f:
-                for batch in pq.ParquetFile(f).iter_batches(QUERY_BATCH, columns=["query_id", "words", "weights"]):
-                    words = batch.column(1)
-                    yield cls(
-                        batch.column(0).to_numpy(),
-                        np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False)),
-                        words.flatten().to_numpy().view(np.uint64),
-                        batch.column(2).flatten().to_numpy(),
-                    )
+    def of(cls, batch: pa.RecordBatch) -> Queries:
+        words = batch.column("words")
+        return cls(
+            batch.column("query_id").to_numpy(zero_copy_only=False),
+            np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False)),
+            words.flatten().to_numpy().view(np.uint64),
+            batch.column("weights").flatten().to_numpy(),
+        )
+
+
+def _ranked(query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query, doc, score, rank) of each query's k best, equal scores by document id."""
+    order = np.lexsort((doc, -score, query))
+    query, doc, score = query[order], doc[order], score[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    best = (rank < k) & (score > 0)
+    return query[best], doc[best], score[best], rank[best]
 
 
 class Shard:
@@ -200,8 +208,8 @@ class Shard:
         at = np.repeat(first - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)
         return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), self.blocks * BLOCK)
 
-    def top(self, queries: Queries, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(query ids, document ids, scores) of the k best documents of every query, by parts."""
+    def top(self, queries: Queries, floor: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(query, document id, score) by parts: each query's k best documents that reach its ``floor``."""
         places = self.find(queries.words)
         step = max(1, SCORES_HELD // len(self.table))
         for a in range(0, len(queries.ids), step):
@@ -216,21 +224,23 @@ class Shard:
                 spread[i, columns[columns >= 0]] = weights[columns >= 0]
                 rare[i] = self._sum(at[columns < 0], weights[columns < 0])
                 start = end
-            query, doc, score = self._best(rare, spread, k)
-            yield queries.ids[a + query], self.doc_ids[doc], score
+            query, doc, score = self._best(rare, spread, floor[a : a + step], k)
+            yield a + query, doc, score
 
-    def _best(self, rare: np.ndarray, spread: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best(
+        self, rare: np.ndarray, spread: np.ndarray, floor: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The k best documents by ``rare`` scores and the frequent words' weights, skipping blocks."""
         every, light = np.arange(len(rare))[:, None], spread.astype(np.float32)
         by_block = rare.reshape(len(rare), self.blocks, BLOCK)
         most = by_block.max(axis=2)
-        floor = np.zeros(len(rare))
         if self.blocks >= k:
             # k documents of different blocks: the k-th best of all scores at least as much as the least.
             blocks = np.argpartition(most, -k, axis=1)[:, -k:]
             first = blocks * BLOCK + by_block[every, blocks].argmax(axis=2)
-            floor = (rare[every, first] + np.einsum("qkf,qf->qk", self.table[first], light)).min(axis=1)
-            floor -= SLACK * (1 + floor)
+            least = (rare[every, first] + np.einsum("qkf,qf->qk", self.table[first], light)).min(axis=1)
+            floor = np.maximum(floor, least)
+        floor = floor - SLACK * (1 + floor)
         bound = most + light @ self.block_most.T
         reached = (bound >= floor[:, None]) & (bound > 0)
         found, best = [], np.zeros((len(rare), self.blocks))
@@ -255,34 +265,55 @@ class Shard:
         query, doc = query[near], doc[near]
         # The few that remain are summed again in full precision.
         score = np.empty(len(query))
-        for a in range(0, len(query), QUERY_BATCH):
-            q, d = query[a : a + QUERY_BATCH], doc[a : a + QUERY_BATCH]
-            score[a : a + QUERY_BATCH] = np.round(rare[q, d] + np.einsum("rf,rf->r", self.table[d], spread[q]), DIGITS)
-        order = np.lexsort((self.doc_ids[doc], -score, query))
-        query, doc, score = query[order], doc[order], score[order]
-        first = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (score > 0)
-        return query[first], doc[first], score[first]
+        for a in range(0, len(query), ROWS_HELD):
+            q, d = query[a : a + ROWS_HELD], doc[a : a + ROWS_HELD]
+            score[a : a + ROWS_HELD] = np.round(rare[q, d] + np.einsum("rf,rf->r", self.table[d], spread[q]), DIGITS)
+        return _ranked(query, self.doc_ids[doc], score, k)[:3]
+
+
+def _shards(files: list[str], mean_length: float) -> Iterator[Shard]:
+    """The saved shards one after another; tasks read them from the shared folder themselves."""
+    for uri in files:
+        store, path = FileSystem.from_uri(uri)
+        with store.open_input_file(path) as f:
+            for batch in pq.ParquetFile(f).iter_batches(1):
+                yield Shard(batch.to_pylist()[0], mean_length)
 
 
 def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
-    files = sorted(queries.inputFiles())
+    """(query_id, doc_id, score): the k best of every group of shards for each query.
+
+    A task holds a part of the queries and goes through one group. It carries each query's k-th
+    best score from shard to shard, so that later shards are pruned by what earlier ones gave.
+    """
+    files = sorted(index.inputFiles())
+    groups = [files[i : i + GROUP_FILES] for i in range(0, len(files), GROUP_FILES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                shard = Shard(batch.slice(i, 1).to_pylist()[0], mean_length)
-                for part in Queries.read(files):
-                    for columns in shard.top(part, k):
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "doc_id", "score"])
-
-    return index.mapInArrow(run, "query_id long, doc_id long, score double")
+            for group in pc.unique(batch.column("part")).to_pylist():
+                asked = Queries.of(batch.filter(pc.equal(batch.column("part"), group)))
+                best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+                floor = np.zeros(len(asked.ids))
+                for shard in _shards(groups[group], mean_length):
+                    found = map(np.concatenate, zip(best, *shard.top(asked, floor, k)))
+                    *best, rank = _ranked(*found, k)
+                    floor[best[0][rank == k - 1]] = best[2][rank == k - 1]
+                columns = [pa.array(c) for c in (asked.ids[best[0]], *best[1:])]
+                yield pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
+
+    n, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(n // TASK_QUERIES, min(2 * cores, n // LEAST_QUERIES)) + 1
+    dealt = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
+    dealt = dealt.repartitionByRange(tasks * max(1, len(groups)), "part", F.xxhash64("query_id"))
+    return dealt.mapInArrow(run, "query_id long, doc_id long, score double")
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, doc_id, score): the k best of ``docs(doc_id, text)`` for each query.
 
-    ``queries(query_id, text)`` may be a large table: it is saved in the shared work folder, and
-    the task that holds a shard reads it from there in batches.
+    ``queries(query_id, text)`` may be a large table: tasks hold parts of it, and read the shards
+    one after another from the shared work folder.
     """
     docs = docs.filter("doc_id is not null")
     index = build_index(docs)
