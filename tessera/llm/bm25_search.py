@@ -35,6 +35,7 @@ from tessera.llm.common import different_words, save, slices
 K1, B = 1.2, 0.75
 SHARD_POSTINGS = 8_000_000
 SHARD_DOCS = 32_768
+LEAST_DOCS = 4096  # of a task that builds shards
 FREQUENT = 512  # words of a shard whose contributions stand in a table by document
 BLOCK = 128  # documents
 EXAMPLES = 32  # documents that the others of a shard are compared with to order them
@@ -96,7 +97,10 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFr
         if ids:
             yield close()
 
-    return save(docs.select("doc_id", "text").mapInArrow(run, SHARD_SCHEMA), "search-index")
+    # Many small files would make many small shards, which every part of the queries has to open.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    docs = docs.select("doc_id", "text").coalesce(max(2 * cores, docs.count() // LEAST_DOCS + 1))
+    return save(docs.mapInArrow(run, SHARD_SCHEMA), "search-index")
 
 
 def _document_frequencies(index: DataFrame) -> DataFrame:
@@ -164,14 +168,19 @@ class Shard:
     maxima of a block stay close to what its documents reach.
     """
 
-    def __init__(self, row: dict, mean_length: float):
-        ids = np.array([-1 if i is None else i for i in row["doc_ids"]], np.int64)
+    def __init__(self, row: pa.RecordBatch, mean_length: float):
+        ids = row.column("doc_ids").flatten().to_numpy()
         self.n = len(ids)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.offsets = np.frombuffer(row["offsets"], np.int64)
-        docs, counts, lengths = (np.frombuffer(row[c], np.int32) for c in ("docs", "counts", "lengths"))
-        norm = K1 * (1 - B + B * lengths / mean_length)
-        self.parts = ((K1 + 1) * counts / (counts + norm[docs])).astype(np.float32)
+        self.words, self.offsets = (
+            np.frombuffer(row.column(c)[0].as_buffer(), t) for c, t in (("words", np.uint64), ("offsets", np.int64))
+        )
+        docs, counts, lengths = (
+            np.frombuffer(row.column(c)[0].as_buffer(), np.int32) for c in ("docs", "counts", "lengths")
+        )
+        norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
+        self.parts = norm[docs]
+        self.parts += counts
+        np.divide(np.float32(K1 + 1) * counts.astype(np.float32), self.parts, out=self.parts)
         sizes = np.diff(self.offsets)
         frequent = np.argsort(-sizes, kind="stable")[:FREQUENT]
         self.column = np.full(len(sizes), -1, np.int32)
@@ -182,7 +191,7 @@ class Shard:
             table[docs[a:b], i] = self.parts[a:b]
         order = self._order(table, np.log(1 + self.n / sizes[frequent]).astype(np.float32), lengths)
         self.doc_ids = ids[order]
-        self.docs = np.argsort(order)[docs]
+        self.docs = np.argsort(order).astype(np.int32)[docs]
         self.blocks = -(-self.n // BLOCK)
         self.table = np.zeros((self.blocks * BLOCK, len(frequent)), np.float32)
         self.table[: self.n] = table[order]
@@ -276,8 +285,10 @@ def _shards(files: list[str], mean_length: float) -> Iterator[Shard]:
     for uri in files:
         store, path = FileSystem.from_uri(uri)
         with store.open_input_file(path) as f:
-            for batch in pq.ParquetFile(f).iter_batches(1):
-                yield Shard(batch.to_pylist()[0], mean_length)
+            for batch in pq.ParquetFile(f, pre_buffer=False).iter_batches(1, use_threads=False):
+                yield Shard(batch, mean_length)
+                del batch
+                pa.default_memory_pool().release_unused()
 
 
 def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:
@@ -299,6 +310,7 @@ def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k:
                     found = map(np.concatenate, zip(best, *shard.top(asked, floor, k)))
                     *best, rank = _ranked(*found, k)
                     floor[best[0][rank == k - 1]] = best[2][rank == k - 1]
+                    del shard  # before the next one is read
                 columns = [pa.array(c) for c in (asked.ids[best[0]], *best[1:])]
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
 
