@@ -48,7 +48,7 @@ def test_blocks_are_skipped_without_loss(counts, floor_share):
     scores = np.array([parts[:, x] @ weights[x] for x in lists])
     floor = floor_share * np.sort(scores, axis=1)[:, -K]  # as another shard with equal documents would set it
     found = shard_of(counts), lengths.mean()
-    query, doc, score = map(np.concatenate, zip(*Shard(*found).top(queries, floor, K)))
+    query, doc, score = map(np.concatenate, zip(*Shard(shard_of(counts), lengths.mean()).top(queries, floor, K)))
     for i, all_scores in enumerate(scores):
         best = np.lexsort((np.arange(N_DOCS), -all_scores.round(3)))[:K]
         np.testing.assert_allclose(score[query == i], all_scores[best], rtol=1e-5)
