@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corpus_stats as st
 from tessera.operators import index as ix
-from tessera.operators import posting_blocks, search, sketches, vocabulary
+from tessera.operators import posting_blocks, search, similarity, sketches, vocabulary
 from tessera.plans.indexing import corpus_postings
 from tessera.runtime import broadcast_if_small, new_work_dir, saved
 from tessera.sources import corpus as cs
@@ -170,6 +170,11 @@ def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.document_keywords(saved(corpus_postings(spark, tables_dir), "postings"), 10)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each document, scored by BM25 over the word index."""
+    return similarity.similar_documents(saved(corpus_postings(spark, tables_dir), "postings"), 10)
+
+
 def df_when_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request word's document count as the index stood when it was asked for."""
     return search.df_when_asked(_requests(spark, tables_dir), cs.load_delivered_lines(spark, tables_dir))

@@ -446,6 +446,26 @@ weighed AS (
 SELECT doc, rank::INTEGER AS rank, word, tf, weight FROM ranked WHERE rank <= 10"""
 )
 
+SIMILAR_DOCUMENTS_SQL = (
+    POSTINGS
+    + """, lengths AS (SELECT doc, sum(tf)::DOUBLE AS len FROM postings GROUP BY doc),
+totals AS (SELECT count(*)::DOUBLE AS n, avg(len) AS mean FROM lengths),
+rarity AS (
+  SELECT word, ln(1 + (any_value(n) - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM postings, totals GROUP BY word
+), weighed AS (
+  SELECT word, doc, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len / mean)) AS weight
+  FROM postings JOIN lengths USING (doc) JOIN rarity USING (word), totals
+), scored AS (
+  SELECT q.doc AS asked, d.doc, round(sum(weight), 6) AS score
+  FROM postings q JOIN weighed d ON q.word = d.word AND q.doc <> d.doc GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asked ORDER BY score DESC, """
+    + UTF16_KEY_OF_WORD.replace("word", "doc")
+    + """) AS rank FROM scored
+)
+SELECT asked AS doc, rank::INTEGER AS rank, doc AS similar, score FROM ranked WHERE rank <= 10"""
+)
+
 SEARCH_RESULT_LINES_SQL = (
     POSTINGS
     + REQUEST_WORDS

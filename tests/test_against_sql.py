@@ -45,6 +45,7 @@ CASES = [
     (corpus_analysis.phrase_search, corpus_sql.PHRASE_SEARCH_SQL),
     (corpus_analysis.search_result_lines, corpus_sql.SEARCH_RESULT_LINES_SQL),
     (corpus_analysis.document_keywords, corpus_sql.DOCUMENT_KEYWORDS_SQL),
+    (corpus_analysis.similar_documents, corpus_sql.SIMILAR_DOCUMENTS_SQL),
     (corpus_analysis.df_when_asked, corpus_sql.DF_WHEN_ASKED_SQL),
     (corpus_analysis.words_used_together, corpus_sql.WORDS_USED_TOGETHER_SQL),
     (corpus_analysis.blocked_postings, corpus_sql.BLOCKED_POSTINGS_SQL),
