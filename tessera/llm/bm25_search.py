@@ -191,7 +191,10 @@ class Shard:
             table[docs[a:b], i] = self.parts[a:b]
         order = self._order(table, np.log(1 + self.n / sizes[frequent]).astype(np.float32), lengths)
         self.doc_ids = ids[order]
-        self.docs = np.argsort(order).astype(np.int32)[docs]
+        # Lists are kept of rare words only; those of frequent ones are empty.
+        rare = np.repeat(self.column < 0, sizes)
+        self.docs, self.parts = np.argsort(order)[docs[rare]], self.parts[rare]
+        self.offsets = np.append(0, np.cumsum(np.where(self.column < 0, sizes, 0)))
         self.blocks = -(-self.n // BLOCK)
         self.table = np.zeros((self.blocks * BLOCK, len(frequent)), np.float32)
         self.table[: self.n] = table[order]
@@ -209,17 +212,21 @@ class Shard:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, at, -1)
 
-    def _sum(self, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores of all documents from the given words' lists."""
-        first = self.offsets[places]
-        sizes = self.offsets[places + 1] - first
-        done = np.cumsum(sizes)
-        at = np.repeat(first - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)
-        return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), self.blocks * BLOCK)
+    def _sum(self, places: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Scores of all documents from the given words' lists, whose contributions are ``parts``."""
+        if not len(places):
+            return np.zeros(len(self.table))
+        lists = [slice(*ends) for ends in zip(self.offsets[places].tolist(), self.offsets[places + 1].tolist())]
+        docs, parts = (np.concatenate([values[at] for at in lists]) for values in (self.docs, parts))
+        return np.bincount(docs, parts, len(self.table))
 
     def top(self, queries: Queries, floor: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query, document id, score) by parts: each query's k best documents that reach its ``floor``."""
         places = self.find(queries.words)
+        # A word weighs the same in all queries, so its list is weighted once.
+        held, weight = places >= 0, np.zeros(len(self.words))
+        weight[places[held]] = queries.weights[held]
+        parts = self.parts * np.repeat(weight, np.diff(self.offsets))
         step = max(1, SCORES_HELD // len(self.table))
         for a in range(0, len(queries.ids), step):
             ends = queries.ends[a : a + step]
@@ -231,7 +238,7 @@ class Shard:
                 at, weights = at[at >= 0], weights[at >= 0]
                 columns = self.column[at]
                 spread[i, columns[columns >= 0]] = weights[columns >= 0]
-                rare[i] = self._sum(at[columns < 0], weights[columns < 0])
+                rare[i] = self._sum(at[columns < 0], parts)
                 start = end
             query, doc, score = self._best(rare, spread, floor[a : a + step], k)
             yield a + query, doc, score
@@ -315,7 +322,8 @@ def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k:
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
 
     n, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(n // TASK_QUERIES, min(2 * cores, n // LEAST_QUERIES)) + 1
+    # Every task prepares every shard of its group, so there are no more tasks than cores ask for.
+    tasks = max(1, -(-n // TASK_QUERIES), min(cores, n // LEAST_QUERIES))
     dealt = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
     dealt = dealt.repartitionByRange(tasks * max(1, len(groups)), "part", F.xxhash64("query_id"))
     return dealt.mapInArrow(run, "query_id long, doc_id long, score double")
