@@ -36,7 +36,7 @@ K1, B = 1.2, 0.75
 SHARD_POSTINGS = 8_000_000
 SHARD_DOCS = 32_768
 LEAST_DOCS = 4096  # of a task that builds shards
-FREQUENT = 512  # words of a shard whose contributions stand in a table by document
+FREQUENT = 256  # words of a shard whose contributions stand in a table by document
 BLOCK = 128  # documents
 EXAMPLES = 32  # documents that the others of a shard are compared with to order them
 CHUNK_BYTES = 8_000_000
@@ -44,11 +44,13 @@ GROUP_FILES = 64  # files of shards that a task goes through
 TASK_QUERIES = 4096
 LEAST_QUERIES = 256  # least number of queries worth a task
 ROWS_HELD = 1024  # rows of the table that are copied at once
-SCORES_HELD = 1_000_000  # scores of a batch of queries that a task holds at once
+SCORES_HELD = 2_000_000  # scores of a batch of queries that a task holds at once
 TINY = 1e-12  # below any score but none
 DIGITS = 6  # sums in another order differ far below this
 SLACK = 1e-4  # share of a score, more than single precision loses in a sum
 
+# A row group for each shard, so that a task can read one without its neighbours.
+ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1}
 SHARD_SCHEMA = (
     "doc_ids array<bigint>, lengths binary, words binary, offsets binary, docs binary, counts binary, n_words long"
 )
@@ -100,7 +102,7 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFr
     # Many small files would make many small shards, which every part of the queries has to open.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     docs = docs.select("doc_id", "text").coalesce(max(2 * cores, docs.count() // LEAST_DOCS + 1))
-    return save(docs.mapInArrow(run, SHARD_SCHEMA), "search-index")
+    return save(docs.mapInArrow(run, SHARD_SCHEMA), "search-index", **ROW_GROUPS)
 
 
 def _document_frequencies(index: DataFrame) -> DataFrame:
@@ -178,9 +180,11 @@ class Shard:
             np.frombuffer(row.column(c)[0].as_buffer(), np.int32) for c in ("docs", "counts", "lengths")
         )
         norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
+        # In place, as a copy of the postings is most of what a task holds.
         self.parts = norm[docs]
-        self.parts += counts
-        np.divide(np.float32(K1 + 1) * counts.astype(np.float32), self.parts, out=self.parts)
+        self.parts /= counts
+        self.parts += 1
+        np.divide(np.float32(K1 + 1), self.parts, out=self.parts)
         sizes = np.diff(self.offsets)
         frequent = np.argsort(-sizes, kind="stable")[:FREQUENT]
         self.column = np.full(len(sizes), -1, np.int32)
@@ -191,14 +195,16 @@ class Shard:
             table[docs[a:b], i] = self.parts[a:b]
         order = self._order(table, np.log(1 + self.n / sizes[frequent]).astype(np.float32), lengths)
         self.doc_ids = ids[order]
-        # Lists are kept of rare words only; those of frequent ones are empty.
-        rare = np.repeat(self.column < 0, sizes)
-        self.docs, self.parts = np.argsort(order)[docs[rare]], self.parts[rare]
-        self.offsets = np.append(0, np.cumsum(np.where(self.column < 0, sizes, 0)))
         self.blocks = -(-self.n // BLOCK)
         self.table = np.zeros((self.blocks * BLOCK, len(frequent)), np.float32)
-        self.table[: self.n] = table[order]
+        np.take(table, order, axis=0, out=self.table[: self.n], mode="clip")
+        del table
         self.block_most = self.table.reshape(self.blocks, BLOCK, -1).max(axis=1)
+        # Lists are kept of rare words only; those of frequent ones are empty.
+        rare = np.repeat(self.column < 0, sizes)
+        self.parts = self.parts[rare]
+        self.docs = np.argsort(order).astype(np.int32)[docs[rare]]
+        self.offsets = np.append(0, np.cumsum(np.where(self.column < 0, sizes, 0)))
 
     @staticmethod
     def _order(table: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -226,7 +232,8 @@ class Shard:
         # A word weighs the same in all queries, so its list is weighted once.
         held, weight = places >= 0, np.zeros(len(self.words))
         weight[places[held]] = queries.weights[held]
-        parts = self.parts * np.repeat(weight, np.diff(self.offsets))
+        parts = np.repeat(weight, np.diff(self.offsets))
+        parts *= self.parts
         step = max(1, SCORES_HELD // len(self.table))
         for a in range(0, len(queries.ids), step):
             ends = queries.ends[a : a + step]
@@ -292,10 +299,14 @@ def _shards(files: list[str], mean_length: float) -> Iterator[Shard]:
     for uri in files:
         store, path = FileSystem.from_uri(uri)
         with store.open_input_file(path) as f:
-            for batch in pq.ParquetFile(f, pre_buffer=False).iter_batches(1, use_threads=False):
-                yield Shard(batch, mean_length)
-                del batch
-                pa.default_memory_pool().release_unused()
+            file = pq.ParquetFile(f, pre_buffer=False)
+            for group in range(file.num_row_groups):
+                rows = file.read_row_group(group, use_threads=False).to_batches(1)
+                while rows:
+                    shard = Shard(rows.pop(), mean_length)  # most columns of the row are freed here
+                    pa.default_memory_pool().release_unused()
+                    yield shard
+                    del shard
 
 
 def _search_shards(index: DataFrame, queries: DataFrame, mean_length: float, k: int) -> DataFrame:

@@ -15,14 +15,14 @@ from tessera.runtime import new_work_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def save(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back; ``options`` are the writer's.
 
     Cuts the lineage on storage that outlives executors. The schema is handed to the reader,
     so an empty table comes back empty.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
