@@ -43,8 +43,29 @@ LOOSE = (
 )
 CONTEXT = re.compile(r"\b(e-?mail|mail|contact|write|ip|server|address|host|card|visa|pay|phone|tel|call|fax|mobile)\b", re.I)
 AGAINST = re.compile(r"\b(version|isbn|order|invoice|id|ref|page|section|figure|total)\b", re.I)
-MAIL_ENDINGS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk")
-CARD_STARTS = ("34", "35", "36", "37", "38", "4", "51", "52", "53", "54", "55", "6011", "65")
+# Endings of mail domains in general use; those of countries are all the endings of two letters.
+MAIL_ENDINGS = (
+    "aero", "app", "asia", "biz", "blog", "cat", "cloud", "com", "coop", "dev", "edu", "email", "eus", "gal", "gov",
+    "info", "int", "jobs", "live", "mil", "mobi", "museum", "name", "net", "online", "org", "post", "pro", "shop",
+    "site", "store", "tech", "tel", "travel", "world", "xyz",
+)
+# Card issuers: first and last value of a number's first four digits, and the lengths in use.
+CARD_ISSUERS = (
+    (2221, 2720, (16,)),  # Mastercard
+    (3000, 3059, (14, 16, 19)),  # Diners Club
+    (3400, 3499, (15,)),  # American Express
+    (3528, 3589, (16, 17, 18, 19)),  # JCB
+    (3600, 3699, (14, 16, 19)),  # Diners Club
+    (3700, 3799, (15,)),  # American Express
+    (3800, 3999, (14, 16, 19)),  # Diners Club
+    (4000, 4999, (13, 16, 19)),  # Visa
+    (5000, 5099, (13, 14, 15, 16, 17, 18, 19)),  # Maestro
+    (5100, 5599, (16,)),  # Mastercard
+    (5600, 5899, (13, 14, 15, 16, 17, 18, 19)),  # Maestro
+    (6011, 6011, (16, 17, 18, 19)),  # Discover
+    (6200, 6299, (16, 17, 18, 19)),  # UnionPay
+    (6440, 6599, (16, 17, 18, 19)),  # Discover
+)
 NO, YES, SILENT = 0, 1, 2
 VOTERS, FORMS = 5, 8
 
@@ -82,17 +103,29 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def known_ending(address: str) -> bool:
+    """Whether a mail address, also one with its dots spelled out, ends like those in general use."""
+    ending = re.split(r"[.\])]\s*", address)[-1].lower()
+    return ending in MAIL_ENDINGS or (len(ending) == 2 and ending.isalpha())
+
+
+def known_issuer(digits: str) -> bool:
+    """Whether a card issuer gives out numbers with this start and length."""
+    start = int(digits[:4])
+    return any(first <= start <= last and len(digits) in lengths for first, last, lengths in CARD_ISSUERS)
+
+
 def _votes(text: str, kind: int, start: int, stop: int, exact: bool) -> int:
     """Votes of the labelers and the span's form, packed into one number."""
     span, before = text[start:stop], text[max(0, start - 40) : start]
     digits = _digits(span)
     if kind == 0:
         valid = SILENT
-        listed = YES if re.split(r"[.\])]\s*", span)[-1].lower() in MAIL_ENDINGS else NO
+        listed = YES if known_ending(span) else NO
     elif kind == 1:
         valid, listed = YES if exact or span.count(":") == 7 else NO, NO if span.startswith("0.") else SILENT
     elif kind == 2:
-        valid, listed = YES if luhn(digits) else NO, YES if digits.startswith(CARD_STARTS) else NO
+        valid, listed = YES if luhn(digits) else NO, YES if known_issuer(digits) else NO
     else:
         valid, listed = YES if 9 <= len(digits) <= 15 else NO, YES if span.startswith(("+", "(", "0")) else SILENT
     context = YES if CONTEXT.search(before) else NO if AGAINST.search(before) else SILENT
