@@ -16,12 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int = 1) -> DataFrame:
+# Every micro-batch costs the same whatever it holds: its plan, its broadcasts and all state partitions.
+BATCH_BYTES = 4 << 30
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Stream the table ``<name>.parquet`` of ``tables_dir``: the files of a folder as they
-    appear, or a single file, which a stream can only find by its exact name."""
+    appear, or a single file, which a stream can only find by its exact name.
+
+    A micro-batch takes files of ``BATCH_BYTES`` together, or ``files_per_batch`` of any size."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     table = spark.read.parquet(path)
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(table.schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        stream = stream.option("maxBytesPerTrigger", BATCH_BYTES)
     if [f.rsplit("/", 1)[-1] for f in table.inputFiles()] == [f"{name}.parquet"]:
         return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return stream.parquet(path)

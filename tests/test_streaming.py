@@ -38,10 +38,10 @@ def test_postings_stream_with_restart_equals_batch(spark, sf001, scratch):
     _stage(spark, sf001, "corpus_lines", staged, 3, "read_at", visible=2)
     files = read_table(spark, sf001, "corpus_files")
     work = os.path.join(scratch, "work")
-    jobs.postings_stream(table_stream(spark, staged, "corpus_lines"), files, work)
+    jobs.postings_stream(table_stream(spark, staged, "corpus_lines", files_per_batch=1), files, work)
     # the stream stops; a new file arrives; the restarted stream takes only the new file
     os.link(os.path.join(staged, "later", "corpus_lines-003.parquet"), os.path.join(staged, "corpus_lines.parquet", "003.parquet"))
-    jobs.postings_stream(table_stream(spark, staged, "corpus_lines"), files, work)
+    jobs.postings_stream(table_stream(spark, staged, "corpus_lines", files_per_batch=1), files, work)
     got = jobs.read_postings(spark, work)
     assert _rows(got) == _rows(indexing.term_frequency(spark, sf001))
 
@@ -51,7 +51,7 @@ def test_centroid_stream_counts_each_point_once(spark, sf001, scratch):
     os.makedirs(staged)
     _stage(spark, sf001, "points", staged, 4, "received_at")
     work = os.path.join(scratch, "work")
-    jobs.centroid_stream(table_stream(spark, staged, "points"), 8, work)
+    jobs.centroid_stream(table_stream(spark, staged, "points", files_per_batch=1), 8, work)
     got = {r.dataset: (r.n, r.center) for r in jobs.read_centroids(spark, work, 8).collect()}
     want = {r.dataset: (r.n, r.center) for r in vector_jobs.centroids(spark, sf001).collect()}
     assert got.keys() == want.keys()
@@ -66,7 +66,7 @@ def test_nearest_stream_emits_each_point_once(spark, sf001, scratch):
     _stage(spark, sf001, "points", staged, 3, "received_at")
     work = os.path.join(scratch, "work")
     centers = cl.collect_centers(read_table(spark, sf001, "seed_centers"), 8)
-    jobs.nearest_center_stream(table_stream(spark, staged, "points"), centers, 8, work)
+    jobs.nearest_center_stream(table_stream(spark, staged, "points", files_per_batch=1), centers, 8, work)
     got = jobs.read_assignments(spark, work)
     assert got.count() == got.select("point_id").distinct().count()
     want = vector_jobs.vector_validation(spark, sf001)
@@ -90,3 +90,12 @@ def test_sessions_are_corrected_by_late_lines(spark, sf001, scratch):
     late = _rows(stream_jobs.writing_sessions(spark, staged, work))
     assert late == _rows(stream_jobs.writing_sessions(spark, sf001)) and set(early) - set(late)
     assert sum(r[3] for r in late) == read_table(spark, sf001, "line_feed").count()
+
+
+def test_small_files_share_a_batch(spark, sf0001, scratch):
+    staged = os.path.join(scratch, "in")
+    os.makedirs(staged)
+    _stage(spark, sf0001, "points", staged, 6, "received_at")
+    work = os.path.join(scratch, "work")
+    jobs.centroid_stream(table_stream(spark, staged, "points"), 8, work)
+    assert os.listdir(os.path.join(work, "sums")) == ["batch_id=0"]
