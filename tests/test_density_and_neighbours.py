@@ -94,3 +94,13 @@ def test_neighbours_among_copies_and_few_vectors(spark, monkeypatch):
     few = neighbours.near_neighbours(vectors.limit(3), 10, 4).collect()
     assert sorted((r.vec_id, r.rank) for r in few) == [(i, r) for i in range(3) for r in (1, 2)]
     assert neighbours.near_neighbours(vectors.limit(0), 10, 4).count() == 0
+
+
+def test_points_at_the_reach_are_near_and_parts_link_once():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(-5, 6, (300, 3)) + 1e6, rng.integers(-5, 6, (200, 3)) + 1e6
+    near = density._near(x, y, 5.0)
+    assert (near == (sum((a[:, None] - b[None]) ** 2 for a, b in zip(x.T, y.T)) <= 25.0)).all()
+    parts, others = rng.integers(0, 40, 300), rng.integers(0, 30, 200)
+    found = list(zip(*(p.tolist() for p in density._linked_parts(parts, others, near))))
+    assert sorted(found) == sorted({(int(parts[i]), int(others[j])) for i, j in np.argwhere(near)})
