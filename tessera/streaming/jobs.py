@@ -72,13 +72,15 @@ def hourly_counts_stream(lines_stream: DataFrame, work: str, *, delay: str = "1
     """Hourly line and token counts, each hour written once the watermark passes its end.
 
     Rows later than the watermark are dropped, both by the deduplication (redeliveries within
-    the delay count once) and by the windowed aggregation.
+    the delay count once) and by the windowed aggregation. Tokens are counted first, so the text
+    is not shuffled.
     """
     hourly = (
-        lines_stream.withWatermark("read_at", delay)
+        lines_stream.select("line_id", "read_at", token_count("line").alias("n"))
+        .withWatermark("read_at", delay)
         .dropDuplicatesWithinWatermark(["line_id"])
         .groupBy(F.window("read_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(token_count("line")).cast("bigint").alias("n_tokens"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n").cast("bigint").alias("n_tokens"))
         .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "n_lines", "n_tokens")
     )
     run_until_done(hourly, batch_output(f"{work}/out"), f"{work}/checkpoint", output_mode="append")

@@ -99,3 +99,13 @@ def test_small_files_share_a_batch(spark, sf0001, scratch):
     work = os.path.join(scratch, "work")
     jobs.centroid_stream(table_stream(spark, staged, "points"), 8, work)
     assert os.listdir(os.path.join(work, "sums")) == ["batch_id=0"]
+
+
+def test_hourly_counts_do_not_keep_the_text(spark, sf0001, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "run_until_done", lambda hourly, *a, **k: seen.append(hourly))
+    jobs.hourly_counts_stream(table_stream(spark, sf0001, "corpus_lines"), scratch)
+    step = seen[0]._jdf.queryExecution().analyzed()
+    while step.nodeName() != "DeduplicateWithinWatermark":
+        step = step.children().apply(0)
+    assert [c.split("#")[0] for c in step.output().mkString(" ").split(" ")] == ["line_id", "read_at", "n"]
