@@ -145,11 +145,26 @@ def test_rare_letter_sequences_are_kept(documents, monkeypatch):
 def test_texts_beyond_the_calibration_sample_are_learned(documents, monkeypatch):
     learned = []
     count = language_id.count_sequences
-    monkeypatch.setattr(language_id, "CALIBRATION", 1)
     monkeypatch.setattr(language_id, "count_sequences", lambda docs: learned.append(docs.count()) or count(docs))
     rng = random.Random(11)
     language_id.train_languages(documents([(i, made_up_text(rng, 10)) for i in range(600)]))
-    assert learned == [599]
+    assert learned == [600]
+
+
+def test_learned_texts_calibrate_like_new_ones(documents):
+    rng = random.Random(12)
+    # Random letters, made up for the test: no text tells anything about the sequences of another.
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(40)) for _ in range(30)]
+    model = language_id.train_languages(documents(list(enumerate(texts))))
+    sequences = language_id.Sequences()
+    as_new = model.entropies(texts, sequences, np.zeros(len(texts), np.int64))[:, 0]
+    assert model.limit == pytest.approx(as_new.max() + 0.5, abs=0.002)
+
+    others = language_id.train_languages(documents(list(enumerate(texts))[1:]))
+    for level, same in zip(others.levels, model.levels):
+        level.discounts = same.discounts
+    assert as_new[0] == pytest.approx(others.entropies(texts[:1], sequences)[0, 0])
+    assert as_new[0] > model.entropies(texts[:1], sequences)[0, 0] + 0.5
 
 
 def test_search_equals_scoring_every_document(documents, odd_rows):
