@@ -167,6 +167,18 @@ def test_learned_texts_calibrate_like_new_ones(documents):
     assert as_new[0] > model.entropies(texts[:1], sequences)[0, 0] + 0.5
 
 
+def test_only_texts_with_sequences_of_their_own_change_shorter_ones(documents, monkeypatch):
+    # Letters made up for the test. Each text but the last has a copy, which keeps its sequences known.
+    texts = ["abcd efgh", "abcd efgh", "ijkl mnop", "ijkl mnop", "qrst uvwx"]
+    model = language_id.train_languages(documents(list(enumerate(texts))))
+    sorted_texts = []
+    by_text = language_id._by_text
+    monkeypatch.setattr(language_id, "_by_text", lambda text, *rest: sorted_texts.append(set(text.tolist())) or by_text(text, *rest))
+    model.entropies(texts, language_id.Sequences(), np.zeros(len(texts), np.int64))
+    assert sorted_texts[0] == {0, 1, 2, 3, 4}
+    assert sorted_texts[1:] and all(texts == {4} for texts in sorted_texts[1:])
+
+
 def test_search_equals_scoring_every_document(documents, odd_rows):
     rng = random.Random(6)
     rows = [(i, made_up_text(rng, rng.randint(5, 80))) for i in range(100, 400)] + [r for r in odd_rows if r[0] != 6]
