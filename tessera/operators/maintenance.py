@@ -141,6 +141,17 @@ def file_generations(files: DataFrame) -> DataFrame:
     return cs.document_names(files).withColumn("gen", F.row_number().over(order))
 
 
+def merged_postings(store: DataFrame, change: DataFrame, docs: DataFrame) -> DataFrame:
+    """``store(word, doc, tf)`` with the counts of ``change`` added; postings that reach zero are left out.
+
+    ``docs(doc)`` names every document of the change. Postings of all others pass without a shuffle.
+    """
+    changed = broadcast_if_small(docs.select(F.col("doc").alias("changed")).distinct())
+    same = F.col("doc").eqNullSafe(F.col("changed"))
+    merged = store.join(changed, same, "left_semi").unionByName(change).groupBy("word", "doc").agg(F.sum("tf").cast("bigint").alias("tf"))
+    return merged.filter(F.col("tf") != 0).unionByName(store.join(changed, same, "left_anti"))
+
+
 def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str) -> DataFrame:
     """Apply file versions generation by generation to a stored ``(word, doc, tf)`` table.
 
@@ -157,7 +168,7 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
     try:
         n_gen = gens.agg(F.max("gen")).first()[0] or 0
         read = broadcast_if_small(gens.filter(~F.col("hidden")).select("file_id"))
-        text = cs.distinct_lines(lines.select("line_id", "file_id", "line").join(read, "file_id", "left_semi"))
+        text = cs.lines_once(lines.select("line_id", "file_id", "line").join(read, "file_id", "left_semi"))
         by_file = ix.line_words(text, keep=("file_id",)).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("tf"))
         by_file = saved(by_file, "words-by-file") if len(complete) < n_gen else None
         store = spark.createDataFrame([], "word string, doc string, tf bigint")
@@ -174,13 +185,7 @@ def refresh_by_file_version(spark: SparkSession, lines: DataFrame, files: DataFr
             )
             signs = new_v.select("file_id", "doc", F.lit(1).alias("sign")).unionByName(old_v.withColumn("sign", F.lit(-1)))
             change = by_file.join(broadcast_if_small(signs), "file_id").select("word", "doc", (F.col("tf") * F.col("sign")).alias("tf"))
-            merged = (
-                store.unionByName(change)
-                .groupBy("word", "doc")
-                .agg(F.sum("tf").cast("bigint").alias("tf"))
-                .filter(F.col("tf") != 0)
-            )
-            merged.write.mode("overwrite").parquet(path)
+            merged_postings(store, change, signs.select("doc")).write.mode("overwrite").parquet(path)
             done.add("generation", str(g))
             store = spark.read.schema(store.schema).parquet(path)
         return store

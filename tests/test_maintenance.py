@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tessera.operators.maintenance import IncrementalIndex, parse_index_text, refresh_by_file_version
+from tessera.operators.maintenance import IncrementalIndex, merged_postings, parse_index_text, refresh_by_file_version
 from tessera.plans import corpus_analysis, indexing, maintenance_jobs
 from tessera.sinks.index_text import write_index_text
 
@@ -142,3 +142,14 @@ def test_an_export_with_a_bad_line_is_not_merged(spark, scratch):
     spark.createDataFrame([("a\t: 1 : (d, 1)",), ("b\t: 2 : (d, 1)",)], "line string").write.text(f"{scratch}/exports")
     with pytest.raises(ValueError, match="df_mismatch"):
         maintenance_jobs.merge_index_exports(spark, f"{scratch}/exports", f"{scratch}/merged")
+
+
+def test_only_changed_documents_are_merged(spark):
+    schema = "word string, doc string, tf bigint"
+    # Rows made up for the test: the two of document "b" would become one if they were merged.
+    store = spark.createDataFrame([("x", "a", 2), ("y", "a", 1), ("x", None, 1), ("x", "b", 1), ("x", "b", 1)], schema)
+    change = spark.createDataFrame([("x", "a", 3), ("y", "a", -1), ("x", None, 1)], schema)
+    merged = merged_postings(store, change, change.select("doc"))
+    assert sorted(map(str, merged.collect())) == sorted(
+        map(str, spark.createDataFrame([("x", "a", 5), ("x", None, 2), ("x", "b", 1), ("x", "b", 1)], schema).collect())
+    )
