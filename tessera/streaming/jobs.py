@@ -23,6 +23,9 @@ from tessera.sources import corpus as cs
 from tessera.sources import vectors as vs
 from tessera.streaming.runner import batch_output, read_batches, run_until_done
 
+# Most words of an index that are sent whole to every task of a lookup stream; more are shuffled.
+LOOKUP_ROWS = 100_000
+
 
 def counted_lines(lines_stream: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of current visible files, each ``line_id`` once across all micro-batches."""
@@ -95,7 +98,7 @@ def term_lookup_stream(requests_stream: DataFrame, stats: DataFrame, work: str)
     """Answer each arriving request against a fixed ``(word, df, cf)`` table."""
     answers = (
         request_words(requests_stream)
-        .join(broadcast_if_small(stats), "word", "left")
+        .join(broadcast_if_small(stats, LOOKUP_ROWS), "word", "left")
         .select(
             "query_id",
             "word",

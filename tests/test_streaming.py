@@ -109,3 +109,12 @@ def test_hourly_counts_do_not_keep_the_text(spark, sf0001, scratch, monkeypatch)
     while step.nodeName() != "DeduplicateWithinWatermark":
         step = step.children().apply(0)
     assert [c.split("#")[0] for c in step.output().mkString(" ").split(" ")] == ["line_id", "read_at", "n"]
+
+
+def test_lookup_stream_ships_only_small_indexes(spark, monkeypatch):
+    limits = []
+    monkeypatch.setattr(jobs, "broadcast_if_small", lambda df, limit=2_000_000: limits.append(limit) or df)
+    monkeypatch.setattr(jobs, "run_until_done", lambda *_: None)
+    requests = spark.createDataFrame([(1, "a")], "query_id bigint, query_text string")
+    jobs.term_lookup_stream(requests, spark.createDataFrame([("a", 1, 1)], "word string, df bigint, cf bigint"), "unused")
+    assert limits and max(limits) <= 100_000
